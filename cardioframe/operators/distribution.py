@@ -188,16 +188,19 @@ def _corr(x: Column, y: Column) -> Column:
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every unordered pair, over rows where both values exist.
 
-    All pairs come from one aggregation; NULL when a deviation is 0 or fewer
-    than two rows remain.
+    Each row is expanded into its pairs inside the scan stage and reduced by
+    a small per-pair aggregation with map-side partial moments, which plans
+    and runs faster than one very wide aggregate. NULL when a deviation is 0
+    or fewer than two rows remain.
     """
     df = with_age_years(df)
     vals = {c: nan_to_null(F.col(c).cast("double")) for c in cols}
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    wide = df.agg(*[_corr(vals[a], vals[b]).alias(f"r{i}") for i, (a, b) in enumerate(pairs)])
-    structs = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"r{i}").alias("r"))
-               for i, (a, b) in enumerate(pairs)]
-    return long_report(wide, structs)
+    items = [F.struct(F.lit(i).alias("pair"), vals[a].alias("x"), vals[b].alias("y")) for i, (a, b) in enumerate(pairs)]
+    long = df.select(F.inline(F.array(*items))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    r = long.groupBy("pair").agg(_corr(F.col("x"), F.col("y")).alias("r"))
+    names = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string")
+    return names.join(r, "pair", "left").select("col_a", "col_b", "r")
 
 
 def target_correlation(df: DataFrame, cols: list[str], label: str = "cardio") -> DataFrame:
