@@ -33,6 +33,9 @@ def _unicode_digit_map() -> tuple[str, str]:
 
 _DIGITS_FROM, _DIGITS_TO = _unicode_digit_map()
 
+# Every Unicode white-space character, derived from the Unicode tables.
+WHITESPACE = "".join(chr(cp) for cp in range(sys.maxunicode + 1) if chr(cp).isspace())
+
 _D = "[0-9](?:_?[0-9])*"
 # A whole-text decimal number in ASCII digits, underscores allowed between digits.
 NUMBER_PATTERN = rf"^[+-]?(?:{_D}(?:\.(?:{_D})?)?|\.{_D})(?:[eE][+-]?{_D})?$"
@@ -43,7 +46,7 @@ LEADING_PATTERN = r"^([+-]?(?:Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+
 
 def trim_space(text: Column) -> Column:
     """Removes Unicode white space at both ends."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    return F.btrim(text, F.lit(WHITESPACE))
 
 
 def ascii_digits(text: Column) -> Column:
@@ -52,11 +55,17 @@ def ascii_digits(text: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """The number a field text holds, or NULL when it is absent or not a number."""
+    """The number a field text holds, or NULL when it is absent or not a number.
+
+    Plain ASCII numbers (digits, point and minus only) take a cast without
+    any regular expression; every other text takes the full reading.
+    """
     t = ascii_digits(trim_space(text))
     inf = F.regexp_extract(t, INFINITY_PATTERN, 1)
+    plain = text.try_cast("double")
     return (
         F.when(text.isNull(), F.lit(None).cast("double"))
+        .when((F.translate(text, "0123456789.-", "") == "") & plain.isNotNull(), plain)
         .when(text == "true", F.lit(1.0))
         .when(text == "false", F.lit(0.0))
         .when(t.rlike(INFINITY_PATTERN), F.when(inf == "-", F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
