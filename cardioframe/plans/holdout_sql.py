@@ -1,4 +1,8 @@
-"""Reference SQL for the held-out evaluation reports, for DuckDB over ``holdout_scores``."""
+"""Reference SQL for the held-out evaluation reports, for DuckDB over ``holdout_scores``.
+
+The texts read a relation of (run_id, cardio, score) rows; ``metrics_sql``
+states the same metrics for any such relation.
+"""
 
 # Confusion counts per run at the 0.5 threshold, scored rows only.
 CONFUSION_COUNTS_SQL = """
@@ -7,7 +11,7 @@ SELECT run_id,
   CAST(count(*) FILTER (WHERE cardio = 0 AND score > 0.5) AS BIGINT) AS fp,
   CAST(count(*) FILTER (WHERE cardio = 1 AND NOT score > 0.5) AS BIGINT) AS fn,
   CAST(count(*) FILTER (WHERE cardio = 1 AND score > 0.5) AS BIGINT) AS tp
-FROM holdout_scores WHERE score IS NOT NULL GROUP BY run_id
+FROM SCORES WHERE score IS NOT NULL GROUP BY run_id
 """
 
 CONFUSION_MATRIX_SQL = f"""
@@ -37,7 +41,7 @@ FROM p
 CURVE_POINTS_SQL = """
 WITH c AS (
   SELECT run_id, score AS threshold, count(*) FILTER (WHERE cardio = 1) AS pos, count(*) FILTER (WHERE cardio = 0) AS neg
-  FROM holdout_scores WHERE score IS NOT NULL GROUP BY run_id, score
+  FROM SCORES WHERE score IS NOT NULL GROUP BY run_id, score
 )
 SELECT run_id, CAST(row_number() OVER w AS INTEGER) AS point, threshold, pos, neg,
   sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
@@ -84,3 +88,24 @@ WRITE_METRICS_SQL = f"""
 SELECT m.run_id, m.accuracy, m.precision, m.recall, m.f1_score, a.roc_auc, a.pr_auc, c.tn, c.fp, c.fn, c.tp
 FROM ({CLASSIFICATION_METRICS_SQL}) m JOIN ({CURVE_AREAS_SQL}) a USING (run_id) JOIN ({CONFUSION_COUNTS_SQL}) c USING (run_id)
 """
+
+
+_METRICS_TEMPLATE = WRITE_METRICS_SQL
+
+
+def metrics_sql(scores: str) -> str:
+    """The six metrics and confusion counts per run_id of a (run_id, cardio, score) relation."""
+    return _METRICS_TEMPLATE.replace("SCORES", f"({scores})")
+
+
+_HOLDOUT = "holdout_scores"
+CONFUSION_COUNTS_SQL = CONFUSION_COUNTS_SQL.replace("SCORES", _HOLDOUT)
+CONFUSION_MATRIX_SQL = CONFUSION_MATRIX_SQL.replace("SCORES", _HOLDOUT)
+CLASSIFICATION_METRICS_SQL = CLASSIFICATION_METRICS_SQL.replace("SCORES", _HOLDOUT)
+CURVE_POINTS_SQL = CURVE_POINTS_SQL.replace("SCORES", _HOLDOUT)
+ROC_CURVE_SQL = ROC_CURVE_SQL.replace("SCORES", _HOLDOUT)
+PR_CURVE_SQL = PR_CURVE_SQL.replace("SCORES", _HOLDOUT)
+CURVE_AREAS_SQL = CURVE_AREAS_SQL.replace("SCORES", _HOLDOUT)
+RANKING_METRICS_SQL = RANKING_METRICS_SQL.replace("SCORES", _HOLDOUT)
+CURVE_AUC_SQL = CURVE_AUC_SQL.replace("SCORES", _HOLDOUT)
+WRITE_METRICS_SQL = WRITE_METRICS_SQL.replace("SCORES", _HOLDOUT)

@@ -18,16 +18,9 @@ WHERE age / 365 BETWEEN 30 AND 70
 
 CLEAN_RECORDS_SQL = f"SELECT DISTINCT * FROM ({PLAUSIBLE_RECORDS_SQL})"
 
-# Derived features of clean records: bands use the training cuts.
-DERIVED_FEATURES_SQL = f"""
-WITH c AS ({CLEAN_RECORDS_SQL}),
-b AS (
-  SELECT *, age / 365 AS age_years,
-    weight / ((height / 100) * (height / 100)) AS bmi,
-    CAST(ap_hi - ap_lo AS DOUBLE) AS pulse_pressure
-  FROM c
-)
-SELECT *,
+def band_columns_sql() -> str:
+    """Band labels, pressure code and risk score of rows with age_years, bmi and the raw codes."""
+    return """
   CASE WHEN ap_hi < 120 AND ap_lo < 80 THEN 'normal' WHEN ap_hi < 130 AND ap_lo < 80 THEN 'elevated'
        WHEN ap_hi < 140 OR ap_lo < 90 THEN 'stage1' ELSE 'stage2' END AS bp_category,
   CASE WHEN ap_hi < 120 AND ap_lo < 80 THEN 0 WHEN ap_hi < 130 AND ap_lo < 80 THEN 1
@@ -44,6 +37,19 @@ SELECT *,
        + smoke + alco + (1 - active)
        + (CASE WHEN cholesterol = 3 THEN 2 WHEN cholesterol = 2 THEN 1 ELSE 0 END)
        + (CASE WHEN gluc = 3 THEN 2 WHEN gluc = 2 THEN 1 ELSE 0 END)) AS INTEGER) END AS risk_score
+"""
+
+
+# Derived features of clean records: bands use the training cuts.
+DERIVED_FEATURES_SQL = f"""
+WITH c AS ({CLEAN_RECORDS_SQL}),
+b AS (
+  SELECT *, age / 365 AS age_years,
+    weight / ((height / 100) * (height / 100)) AS bmi,
+    CAST(ap_hi - ap_lo AS DOUBLE) AS pulse_pressure
+  FROM c
+)
+SELECT *, {band_columns_sql()}
 FROM b
 """
 
