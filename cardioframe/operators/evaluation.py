@@ -143,13 +143,14 @@ def curve_areas(points: DataFrame, group: list[str]) -> DataFrame:
     binary evaluator reports; the anchored one starts at precision 1.
     """
     tp, fp, P, N = (F.col(c).cast("double") for c in ("tp", "fp", "P", "N"))
+    d = F.try_divide
     ptp, pfp = tp - F.col("pos"), fp - F.col("neg")
-    fpr, tpr, pfpr, ptpr = fp / N, tp / P, pfp / N, ptp / P
-    prec = tp / (tp + fp)
-    rec, prec_rec = tp / P, ptp / P
+    fpr, tpr, pfpr, ptpr = d(fp, N), d(tp, P), d(pfp, N), d(ptp, P)
+    prec = d(tp, tp + fp)
+    rec, prec_rec = d(tp, P), d(ptp, P)
     first = F.col("point") == 1
-    prev_prec = F.when(first, prec).otherwise(ptp / (ptp + pfp))
-    prev_prec_anchor = F.when(first, F.lit(1.0)).otherwise(ptp / (ptp + pfp))
+    prev_prec = F.when(first, prec).otherwise(d(ptp, ptp + pfp))
+    prev_prec_anchor = F.when(first, F.lit(1.0)).otherwise(d(ptp, ptp + pfp))
     both = (F.first("P") > 0) & (F.first("N") > 0)
     agg = points.groupBy(*group).agg(
         F.when(both, F.sum((fpr - pfpr) * (tpr + ptpr) / 2)).alias("roc_auc"),
