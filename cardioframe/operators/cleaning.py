@@ -34,24 +34,33 @@ def _measure(df: DataFrame, name: str) -> Column:
     return F.col(name)
 
 
+def _range(c: Column, lo: float, hi: float) -> Column:
+    # Spark orders NaN above every number, so NaN fails the upper bound; NULL fails both.
+    return (c >= F.lit(lo)) & (c <= F.lit(hi))
+
+
 def plausible(df: DataFrame, rules: dict = CLEAN_RULES) -> Column:
-    """True when every measure is present, not NaN, inside its range, and ap_hi > ap_lo.
+    """True when every measure is inside its inclusive range and ap_hi > ap_lo; NULL when a measure is NULL.
 
-    NaN is turned into NULL first: Spark orders NaN above every number, so a
-    bare range test would let it through one side.
+    The tests are plain comparisons on the stored columns, so the Parquet
+    scan receives them as pushed filters. Age in years is also bounded
+    through the stored day count when the bounds are whole days.
     """
-    cond = F.lit(True)
+    cond = None
     for name, (lo, hi) in rules.items():
-        v = nan_to_null(_measure(df, name).cast("double"))
-        cond = cond & v.isNotNull() & (v >= lo) & (v <= hi)
-    hi_c = nan_to_null(F.col("ap_hi").cast("double"))
-    lo_c = nan_to_null(F.col("ap_lo").cast("double"))
-    return cond & (hi_c > lo_c)
+        if name == "age_years" and "age_years" not in df.columns:
+            test = _range(age_years("age"), lo, hi)
+            if float(lo * 365).is_integer() and float(hi * 365).is_integer():
+                test = _range(F.col("age"), int(lo * 365), int(hi * 365)) & test
+        else:
+            test = _range(F.col(name), lo, hi)
+        cond = test if cond is None else cond & test
+    return cond & (F.col("ap_hi") > F.col("ap_lo"))
 
 
 def filter_plausible(df: DataFrame, rules: dict = CLEAN_RULES) -> DataFrame:
     """Keeps rows that pass every cleaning rule; NULL or NaN in a measure drops the row."""
-    return df.where(F.coalesce(plausible(df, rules), F.lit(False)))
+    return df.where(plausible(df, rules))
 
 
 def drop_duplicates(df: DataFrame, subset: list[str] | None = None) -> DataFrame:

@@ -40,13 +40,17 @@ def with_bp_code(df: DataFrame) -> DataFrame:
 
 
 def band_index_frame(df: DataFrame, mapping: dict[str, dict[str, float]]) -> DataFrame:
-    """Applies fitted label-to-code maps as literal ``CASE`` expressions."""
+    """Applies fitted label-to-code maps as literal ``CASE`` expressions.
+
+    A label the fit never saw gets the next free code, so rows from a later
+    or held-out batch still receive a code; a NULL label stays NULL.
+    """
     cols = {}
     for col, codes in mapping.items():
-        expr = None
+        expr = F.when(F.col(col).isNull(), F.lit(None).cast("double"))
         for label, code in codes.items():
-            expr = F.when(F.col(col) == label, F.lit(float(code))) if expr is None else expr.when(F.col(col) == label, F.lit(float(code)))
-        cols[f"{col}_idx"] = expr.otherwise(F.lit(None).cast("double")) if expr is not None else F.lit(None).cast("double")
+            expr = expr.when(F.col(col) == label, F.lit(float(code)))
+        cols[f"{col}_idx"] = expr.otherwise(F.lit(float(len(codes))))
     return df.withColumns(cols)
 
 

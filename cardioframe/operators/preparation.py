@@ -79,20 +79,31 @@ def prepare_inputs(clean: DataFrame, prep: Preparation) -> DataFrame:
     """Capped, derived, band-coded rows with every input present, and the ``features`` array.
 
     Rows lacking a raw source of an input are dropped before deriving, a
-    filter the scan can take; afterwards only the band codes (NULL for a
-    label the codes never saw) are tested. This keeps the derived
-    expressions out of the filter, so the stage stays in generated code.
+    filter on stored columns. With every source present each derived input
+    is present too (a label the codes never saw gets the next free code),
+    so no filter on derived values is needed and the stage stays in
+    generated code.
     """
     df = clean.where(_complete(INPUT_SOURCES))
     df = band_index_frame(derive_capped(df, prep.fences), prep.band_codes)
-    df = df.where(_complete([f"{c}_idx" for c in prep.band_codes]))
     return df.withColumn("features", F.array(*[F.col(c).cast("double") for c in prep.features]))
 
 
 def fit_scaling(prepared: DataFrame, features: list[str]) -> dict[str, tuple[float, float]]:
-    """Mean and sample standard deviation of each input over the rows."""
-    row = prepared.agg(*[F.struct(F.avg(c).alias("m"), F.stddev_samp(c).alias("s")).alias(c) for c in features]).first()
-    return {c: (row[c]["m"], row[c]["s"]) for c in features}
+    """Mean and sample standard deviation of each input over the rows.
+
+    One vector summary over the ``features`` array: a single compact
+    aggregate with map-side partial summaries.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+
+    summary = prepared.select(Summarizer.metrics("mean", "std", "count").summary(array_to_vector("features")).alias("s")).first()["s"]
+    if summary is None or summary["count"] == 0:
+        return {c: (None, None) for c in features}
+    means, stds = summary["mean"].toArray(), summary["std"].toArray()
+    single = summary["count"] < 2
+    return {c: (float(means[i]), None if single else float(stds[i])) for i, c in enumerate(features)}
 
 
 def scaled(c: Column, mean: float | None, std: float | None) -> Column:
@@ -103,8 +114,9 @@ def scaled(c: Column, mean: float | None, std: float | None) -> Column:
 
 
 def with_scaled(prepared: DataFrame, prep: Preparation) -> DataFrame:
+    """Adds ``scaled_features`` from the elements of the ``features`` array."""
     return prepared.withColumn("scaled_features", F.array(*[
-        scaled(F.col(c).cast("double"), *prep.scaling[c]) for c in prep.features
+        scaled(F.col("features")[i], *prep.scaling[c]) for i, c in enumerate(prep.features)
     ]))
 
 

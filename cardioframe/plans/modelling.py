@@ -44,9 +44,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def clean_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean records written once to the checkpoint folder.
+
+    Preparation fits fences, band codes and scaling in three passes that
+    depend on each other; reading a checkpoint spares each pass the scan
+    and the de-duplication shuffle.
+    """
+    checkpoint_root(spark)
+    return clean_records(read_screenings(spark, tables_dir)).checkpoint(eager=True)
+
+
 def processed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The processed table of the screenings, computed (not stored)."""
-    return processed_table(clean_records(read_screenings(spark, tables_dir)))[0]
+    return processed_table(clean_checkpoint(spark, tables_dir))[0]
 
 
 def write_processed(df: DataFrame, prep: Preparation, location: str) -> None:
@@ -59,7 +70,7 @@ def write_processed(df: DataFrame, prep: Preparation, location: str) -> None:
 def prepare_screenings(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Builds the processed table from raw screenings, writes it and returns the stored copy."""
     location = location or job_folder(spark, "processed")
-    out, prep = processed_table(clean_records(read_screenings(spark, tables_dir)))
+    out, prep = processed_table(clean_checkpoint(spark, tables_dir))
     write_processed(out, prep, location)
     return spark.read.parquet(f"{location}/table")
 
@@ -109,7 +120,7 @@ def stage_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows surviving each preparation stage, as a share of the raw rows."""
     raw = read_screenings(spark, tables_dir)
     kept = filter_plausible(raw)
-    dedup = drop_duplicates(kept)
+    dedup = clean_checkpoint(spark, tables_dir)
     final = processed_table(dedup)[0]
     stages = [("raw", 1, raw), ("plausible", 2, kept), ("deduplicated", 3, dedup), ("capped", 4, dedup), ("processed", 5, final)]
     counts = None
@@ -177,7 +188,7 @@ _RUNS: dict[tuple[str, str], TrainedRun] = {}
 
 
 def _split_clean(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    clean = md.train_test_split(clean_records(read_screenings(spark, tables_dir)))
+    clean = md.train_test_split(clean_checkpoint(spark, tables_dir))
     return clean.where(F.col("split") == "train").drop("split"), clean.where(F.col("split") == "test").drop("split")
 
 
@@ -296,9 +307,6 @@ def score_requests_trained(spark: SparkSession, tables_dir: str) -> DataFrame:
     invalid = checked.where(~ok).select("request_id", "error_field", "error_code")
     valid = checked.where(ok).select("request_id", *[F.col(num(f)).alias(f) for f in REQUEST_FIELDS])
     prepared = band_index_frame(derive_capped(valid, run.prep.fences), run.prep.band_codes)
-    prepared = prepared.withColumns({
-        f"{c}_idx": F.coalesce(F.col(f"{c}_idx"), F.lit(float(len(codes)))) for c, codes in run.prep.band_codes.items()
-    })
     scored = md.predict(run.model, prepared.withColumn("label", F.lit(0.0)))
     p = F.col("score")
     raw = valid.select("request_id", *[F.col(f).alias(f"_raw_{f}") for f in REQUEST_FIELDS])
