@@ -184,3 +184,24 @@ def feature_importance(terms: DataFrame) -> DataFrame:
         F.when(F.col("weight") > 0, "positive").when(F.col("weight") < 0, "negative").otherwise("zero").alias("sign"),
         F.row_number().over(w).cast("int").alias("rank"),
     )
+
+
+def resolve_features(df: DataFrame) -> list[str]:
+    """The 17 inputs when the frame holds all of them, else the basic 13."""
+    from cardioframe.schema import BASIC_FEATURES
+
+    return list(FEATURES) if all(c in df.columns for c in FEATURES) else list(BASIC_FEATURES)
+
+
+def model_feature_manifest(model: PipelineModel, spark: SparkSession) -> DataFrame:
+    """Ordered input names a fitted pipeline expects; unnamed inputs get positional names."""
+    names = model.stages[0].getInputCols() if hasattr(model.stages[0], "getInputCols") else []
+    size = model.stages[-1].numFeatures
+    rows = [(i + 1, names[i] if i < len(names) else f"feature_{i}") for i in range(size)]
+    return spark.createDataFrame(rows, "position int, feature string")
+
+
+def model_feature_importance(model: PipelineModel, spark: SparkSession) -> DataFrame:
+    """Coefficients of a fitted pipeline on its standardised inputs, ranked by size, sign kept."""
+    coef = coefficients(model, spark).where(F.col("position") > 0).withColumn("model_id", F.lit(0).cast("long"))
+    return feature_importance(coef.withColumnRenamed("coefficient", "weight")).drop("model_id")

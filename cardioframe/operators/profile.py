@@ -257,3 +257,14 @@ def describe_features(df: DataFrame, cols: list[str]) -> DataFrame:
         "column", "count", "mean", "std", "min",
         F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max",
     )
+
+
+def project_columns(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None) -> DataFrame:
+    """Display columns: ``keep`` when all exist, else every non-vector column; ``drop`` removes stale ones."""
+    from pyspark.ml.linalg import VectorUDT
+
+    if drop:
+        df = df.drop(*[c for c in drop if c in df.columns])
+    if keep and all(c in df.columns for c in keep):
+        return df.select(*keep)
+    return df.select(*[f.name for f in df.schema.fields if not isinstance(f.dataType, VectorUDT)])

@@ -131,3 +131,9 @@ def score_requests(df: DataFrame, model: LinearModel, keep: list[str] | None = N
         F.when(ok, F.col("explanation")).alias("explanation"),
         "error_field", "error_code", *keep,
     )
+
+
+def response_json(responses: DataFrame) -> DataFrame:
+    """Each response as one JSON object per request, as a service would return it."""
+    fields = [c for c in RESPONSE_COLUMNS if c != "request_id"]
+    return responses.select("request_id", F.to_json(F.struct(*fields)).alias("response"))
