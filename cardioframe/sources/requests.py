@@ -36,12 +36,22 @@ def _last_token(payload: Column, field: str) -> Column:
 def parse_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Adds ``malformed`` and one text column per request field.
 
-    The body is parsed once by Spark's JSON reader and scanned once per
-    key; the results are kept as columns so later expressions reference
-    them instead of re-reading the text.
+    The body is parsed once by Spark's JSON reader; the body text is
+    scanned for a key only when the parsed value may have been re-printed.
+    The results are kept as columns so later expressions reference them
+    instead of re-reading the text.
     """
     body = F.from_json(F.col(payload), _BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    staged = df.withColumns({"_body": body, **{f"_tok_{f}": _last_token(F.col(payload), f) for f in REQUEST_FIELDS}})
+    staged = df.withColumn("_body", body)
+    # Only a fraction, an exponent, an overflow or a negative zero can be re-printed
+    # differently from the body, so the body is scanned for a field's literal only
+    # when its parsed text shows one of them.
+    toks = {}
+    for f in REQUEST_FIELDS:
+        txt = F.col(f"_body.{f}")
+        reprinted = (F.length(F.translate(txt, '.eE"', "")) < F.length(txt)) | (txt == "0")
+        toks[f"_tok_{f}"] = F.when(reprinted, _last_token(F.col(payload), f))
+    staged = staged.withColumns(toks)
     malformed = F.col("_body").isNull() | F.col(f"_body.{_CORRUPT}").isNotNull()
     cols = {"malformed": malformed}
     for f in REQUEST_FIELDS:
