@@ -205,3 +205,9 @@ def model_feature_importance(model: PipelineModel, spark: SparkSession) -> DataF
     """Coefficients of a fitted pipeline on its standardised inputs, ranked by size, sign kept."""
     coef = coefficients(model, spark).where(F.col("position") > 0).withColumn("model_id", F.lit(0).cast("long"))
     return feature_importance(coef.withColumnRenamed("coefficient", "weight")).drop("model_id")
+
+
+def expand_vector(df: DataFrame, vector_col: str, names: list[str], prefix: str = "scaled_") -> DataFrame:
+    """One ``<prefix><name>`` column per element of an ML vector column."""
+    arr = vector_to_array(F.col(vector_col))
+    return df.withColumns({f"{prefix}{n}": arr[i] for i, n in enumerate(names)})

@@ -75,6 +75,20 @@ def prepare_screenings(spark: SparkSession, tables_dir: str, location: str | Non
     return spark.read.parquet(f"{location}/table")
 
 
+def load_or_prepare_from(raw: DataFrame, location: str) -> DataFrame:
+    """The stored processed table at ``location`` when complete, else one built from ``raw`` and stored.
+
+    ``raw`` may come from any source with the raw screening columns, for
+    example ``read_csv``.
+    """
+    spark = raw.sparkSession
+    if _exists(spark, f"{location}/table/_SUCCESS"):
+        return spark.read.parquet(f"{location}/table")
+    out, prep = processed_table(clean_records(raw).checkpoint(eager=True))
+    write_processed(out, prep, location)
+    return spark.read.parquet(f"{location}/table")
+
+
 def load_or_prepare(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Returns the stored processed table when a complete copy exists, else builds and stores it.
 

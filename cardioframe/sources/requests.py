@@ -101,3 +101,14 @@ def distinct_requests(log: DataFrame) -> DataFrame:
 def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The request log of a tables folder, one row per request with field texts and numbers."""
     return distinct_requests(read_table(spark, tables_dir, "requests"))
+
+
+def read_request_bodies(spark: SparkSession, path: str) -> DataFrame:
+    """Request bodies stored as JSON lines, one request per line, as field texts.
+
+    Each line is kept as text so bad values survive to validation; a line's
+    own ``request_id`` key, when present, becomes the request id.
+    """
+    lines = spark.read.text(path).withColumnRenamed("value", "payload")
+    ids = F.from_json(F.col("payload"), "request_id long").getField("request_id")
+    return parse_payload(lines.withColumn("request_id", ids)).drop("payload")

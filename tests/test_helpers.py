@@ -43,3 +43,33 @@ def test_response_json_parses(spark, data_root):
     for r in out:
         body = json.loads(r["response"])
         assert ("error_code" in body) or ("probability" in body)
+
+
+def test_expand_vector(spark):
+    from pyspark.ml.linalg import Vectors
+
+    df = spark.createDataFrame([(Vectors.dense([1.0, 2.0]),)], ["v"])
+    r = md.expand_vector(df, "v", ["a", "b"]).first()
+    assert (r["scaled_a"], r["scaled_b"]) == (1.0, 2.0)
+
+
+def test_read_request_bodies(spark, tmp_path):
+    from cardioframe.sources.requests import read_request_bodies
+
+    # Made-up request bodies, one per line, the last one broken on purpose.
+    path = tmp_path / "bodies.jsonl"
+    path.write_text('{"request_id": 5, "age_years": 50.50, "gender": "1"}\n{"request_id": 6, "age_years": \n')
+    rows = {r["request_id"]: r for r in read_request_bodies(spark, str(path)).collect()}
+    assert rows[5]["age_years"] == "50.50" and rows[5]["gender"] == "1" and not rows[5]["malformed"]
+    assert [r for r in rows.values() if r["malformed"]]
+
+
+def test_load_or_prepare_from_csv(spark, data_root, tmp_path):
+    from cardioframe.sources.tables import read_csv
+
+    folder = os.path.join(data_root, "sf0.001")
+    csv = str(tmp_path / "raw_csv")
+    spark.read.parquet(f"{folder}/screenings.parquet").write.option("header", True).csv(csv)
+    built = modelling.load_or_prepare_from(read_csv(spark, csv), str(tmp_path / "processed"))
+    direct = modelling.prepare_screenings(spark, folder, str(tmp_path / "direct"))
+    assert built.count() == direct.count()
