@@ -1,7 +1,9 @@
 """Reference SQL for the processed table and the fixed-model reports, for DuckDB."""
 
 from cardioframe.plans.holdout_sql import metrics_sql
-from cardioframe.plans.screening_sql import CAPPED_MEASURES_SQL, CLEAN_RECORDS_SQL, band_columns_sql
+from cardioframe.plans.screening_sql import (
+    CAPPED_MEASURES_SQL, CLEAN_RECORDS_SQL, PLAUSIBLE_RECORDS_SQL, _MEASURE_VALUES_SQL, band_columns_sql,
+)
 
 FEATURE_NAMES = ["age_years", "gender", "height", "weight", "ap_hi", "ap_lo", "cholesterol", "gluc", "smoke", "alco",
                  "active", "bmi", "pulse_pressure", "bp_category_idx", "age_group_idx", "bmi_category_idx", "risk_score"]
@@ -133,3 +135,32 @@ EVALUATE_FIXED_MODEL_SQL = f"""
 SELECT tn + fp + fn + tp AS rows, accuracy, precision, recall, f1_score, roc_auc, pr_auc, tn, fp, fn, tp
 FROM ({metrics_sql(f"SELECT 1 AS run_id, cardio, score FROM ({PREDICT_FIXED_MODEL_SQL})")})
 """
+
+_RAW = ["id", "age", "gender", "height", "weight", "ap_hi", "ap_lo", "cholesterol", "gluc", "smoke", "alco", "active", "cardio"]
+
+# Completeness, validity, consistency and accuracy of the raw table, their mean and grade.
+QUALITY_SCORECARD_SQL = f"""
+WITH r AS (
+  SELECT count(*) AS n,
+    sum({' + '.join(("CAST(weight IS NOT NULL AND NOT isnan(weight) AS BIGINT)" if c == "weight" else f"CAST({c} IS NOT NULL AS BIGINT)") for c in _RAW)}) AS cells
+  FROM screenings
+),
+p AS ({PLAUSIBLE_RECORDS_SQL}),
+k AS (SELECT count(*) AS kept, (SELECT count(*) FROM (SELECT DISTINCT * FROM p)) AS distinct_rows FROM p),
+d AS (SELECT *, age / 365 AS age_years FROM ({CLEAN_RECORDS_SQL})),
+v AS ({_MEASURE_VALUES_SQL}),
+q AS (SELECT "column", quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM v GROUP BY "column"),
+a AS (
+  SELECT 100.0 * count(*) FILTER (WHERE value BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)) / count(*) AS accuracy
+  FROM v JOIN q USING ("column")
+),
+s AS (
+  SELECT 100.0 * cells / (n * {len(_RAW)}) AS completeness, 100.0 * kept / n AS validity,
+    100.0 * distinct_rows / kept AS consistency, accuracy
+  FROM r, k, a
+)
+SELECT *, (completeness + validity + consistency + accuracy) / 4 AS overall,
+  CASE WHEN (completeness + validity + consistency + accuracy) / 4 >= 95 THEN 'excellent'
+       WHEN (completeness + validity + consistency + accuracy) / 4 >= 80 THEN 'good' ELSE 'needs_work' END AS grade
+FROM s
+"""

@@ -18,7 +18,8 @@ CASES = {
         "write_metrics"]},
     **{n: (getattr(modelling, n), getattr(modelling_sql, n.upper() + "_SQL")) for n in [
         "prepare_screenings", "load_or_prepare", "standardize_features", "describe_features", "distinct_counts",
-        "stage_funnel", "feature_manifest", "feature_importance", "predict_fixed_model", "evaluate_fixed_model"]},
+        "stage_funnel", "feature_manifest", "feature_importance", "predict_fixed_model", "evaluate_fixed_model",
+        "quality_scorecard"]},
 }
 
 
