@@ -1,4 +1,4 @@
-"""Jobs that judge held-out scoring runs: one evaluation per ``run_id``."""
+"""Jobs that evaluate held-out scoring runs: one evaluation per ``run_id``."""
 
 from __future__ import annotations
 

@@ -91,3 +91,20 @@ def test_load_or_prepare_rebuilds_unfinished_copy(spark, data_root):
     assert "scaled_features" in got.columns
     again = modelling.load_or_prepare(spark, folder, location)
     assert sorted(got.collect()) == sorted(again.collect())
+
+
+def test_trained_scoring_keeps_every_request(spark, data_root):
+    from cardioframe.plans import requests as req_jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    out = modelling.score_requests_trained(spark, folder)
+    rows = out.collect()
+    errors = {r["request_id"]: r["error_code"] for r in req_jobs.validate_api(spark, folder).collect()}
+    assert sorted(r["request_id"] for r in rows) == sorted(errors)
+    for r in rows:
+        assert r["error_code"] == errors[r["request_id"]]
+        if r["error_code"] is None:
+            p = r["probability"]["has_disease"]
+            assert 0.0 <= p <= 1.0 and r["prediction"] == (1 if p > 0.5 else 0)
+        else:
+            assert r["probability"] is None
