@@ -106,7 +106,7 @@ def training_frame(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def tune_model(train: DataFrame, features: list[str] = FEATURES, folds: int = 5, parallelism: int = 2,
+def tune_model(train: DataFrame, features: list[str] = FEATURES, folds: int = 5, parallelism: int = 4,
                reg_params: list[float] = REG_PARAMS, elastic_nets: list[float] = ELASTIC_NETS) -> TuningResult:
     """Cross-validates the penalty grid on folds derived from the id and refits the best point.
 
