@@ -93,3 +93,17 @@ def test_request_jobs_match_python_over_whole_table(spark, request, folder):
         assert api[r["request_id"]] == ref.api_error(texts), (r["request_id"], texts)
         assert form[r["request_id"]] == ref.form_error(texts), (r["request_id"], texts)
         assert model[r["request_id"]] == ref.model_error(texts), (r["request_id"], texts)
+
+
+def test_request_summaries_add_up(spark, odd):
+    log = spark.read.parquet(f"{odd}/requests.parquet")
+    per_channel = {r["channel"]: r["n"] for r in log.groupBy("channel").agg(F.countDistinct("request_id").alias("n")).collect()}
+    summary = jobs.validation_error_summary(spark, odd).collect()
+    for ch, n in per_channel.items():
+        assert sum(r["requests"] for r in summary if r["channel"] == ch) == n
+    sites = jobs.site_risk_summary(spark, odd).collect()
+    assert sum(r["requests"] for r in sites) == log.select("request_id").distinct().count()
+    for r in sites:
+        assert r["invalid"] + r["low"] + r["medium"] + r["high"] + r["very_high"] == r["requests"]
+    matrix = jobs.validation_profile_matrix(spark, odd).collect()
+    assert sum(r["requests"] for r in matrix) == log.select("request_id").distinct().count()
