@@ -8,6 +8,7 @@ through the library once.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 from collections.abc import Iterator
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 
 from cardioframe.llm.columns import _SPACE, BLOCK_BYTES, bytes_of, ranges, strings, text_blocks
 
-#: Distinct pieces that a worker remembers between batches.
-REMEMBERED = 500_000
+#: Distinct texts that a worker remembers, in each of two generations.
+REMEMBERED = 300_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -48,6 +49,33 @@ def safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+class Remembered:
+    """Results of a function of a list of keys, for the keys met most recently.
+
+    When the newer generation is full it becomes the older one, which is dropped in turn;
+    keys still in use move on.
+    """
+
+    def __init__(self, compute):
+        self._compute = compute
+        self._new: dict = {}
+        self._old: dict = {}
+
+    def __call__(self, keys: list) -> list:
+        if len(self._new) > REMEMBERED:
+            self._old, self._new = self._new, {}
+        new, old = self._new, self._old
+        missing = []
+        for key in dict.fromkeys(keys):
+            if key not in new:
+                if key in old:
+                    new[key] = old[key]
+                else:
+                    missing.append(key)
+        new.update(zip(missing, self._compute(missing), strict=True))
+        return [new[key] for key in keys]
+
+
 class PieceEncoder:
     """Encodes text columns through their distinct pieces.
 
@@ -67,20 +95,10 @@ class PieceEncoder:
             def encode_pieces(texts: list[str]) -> list[list[int]]:
                 return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-        self._encode_pieces = encode_pieces
-        self._known: dict[bytes, bytes] = {}
-
-    def _ids(self, pieces: list[bytes]) -> list[bytes]:
-        known = self._known
-        new = [p for p in pieces if p not in known]
-        if len(known) + len(new) > REMEMBERED:
-            known = self._known = {}
-            new = pieces
-        known.update(
-            (p, np.array(ids, np.uint32).tobytes())
-            for p, ids in zip(new, self._encode_pieces([p.decode("utf-8", "replace") for p in new]), strict=True)
-        )
-        return [known[p] for p in pieces]
+        def ids_of(pieces: list[bytes]) -> list[bytes]:
+            return [np.array(ids, np.uint32).tobytes() for ids in encode_pieces([p.decode("utf-8", "replace") for p in pieces])]
+
+        self._ids = Remembered(ids_of)
 
     def _blocks(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, list[bytes]]]:
         """For pieces of about BLOCK_BYTES at a time: which distinct piece each is, and the ids of those."""
@@ -122,6 +140,12 @@ BYTE_LEVEL_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 LONGEST_STRETCH = 10_000
 
 
+@functools.cache
+def piece_encoder(path: str) -> PieceEncoder:
+    """The encoder of a file, kept by the worker from task to task with the pieces it remembers."""
+    return PieceEncoder(path)
+
+
 class ByteLevelEncoder:
     """Ids of a byte-level vocabulary file, several times as fast as the library's own encoder.
 
@@ -178,7 +202,7 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(tokenizer_path)
+        encoder = piece_encoder(tokenizer_path)
         for batch in batches:
             parts = [encoder.count(part) for part in text_blocks(batch)]
             yield pa.array(np.concatenate([np.zeros(0, np.int64), *parts]), pa.int64())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardioframe.llm import encoding, packing, token_files
+from cardioframe.llm import encoding, packing, token_files, transducer
 from cardioframe.session import job_folder
 
 
@@ -27,3 +27,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of every document in bytes and tokens, and which exceed a context of 2,048 tokens."""
     return encoding.count_tokens(documents(spark, tables_dir), encoding.tokenizer_file("word_bpe_49k.json"))
+
+
+def transcoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encodes and decodes every document and returns digests of both results."""
+    return transducer.transcode_digests(documents(spark, tables_dir), encoding.tokenizer_file("word_bpe_49k.json"))
