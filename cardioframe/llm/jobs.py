@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardioframe.llm import encoding, packing, token_files, transducer
+from cardioframe.llm import encoding, packing, pii, quality, token_files, transducer
 from cardioframe.session import job_folder
 
 
@@ -32,3 +32,13 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def transcoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encodes and decodes every document and returns digests of both results."""
     return transducer.transcode_digests(documents(spark, tables_dir), encoding.tokenizer_file("word_bpe_49k.json"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures every document and tells which ones to keep."""
+    return quality.judge(documents(spark, tables_dir))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finds personal data in every document."""
+    return pii.summarize_personal_data(documents(spark, tables_dir))
