@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardioframe.llm import encoding, packing, pii, quality, token_files, transducer
+from cardioframe.llm import encoding, near_duplicates, packing, pii, quality, token_files, transducer, vector_search
 from cardioframe.session import job_folder
 
 
@@ -42,3 +42,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finds personal data in every document."""
     return pii.summarize_personal_data(documents(spark, tables_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups near-duplicate documents and tells which one of each group to keep."""
+    return near_duplicates.group_near_duplicates(documents(spark, tables_dir))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    table = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    vectors = vector_search.whole_vectors(table, 1024, "vec_id", "embedding")
+    return vector_search.search(vectors.where("id % 100 = 0"), vectors)
