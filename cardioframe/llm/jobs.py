@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardioframe.llm import encoding, near_duplicates, packing, pii, quality, token_files, transducer, vector_search
+from cardioframe.llm import encoding, line_dedup, near_duplicates, packing, pii, quality, repeated_passages, token_files, transducer, vector_search
 from cardioframe.session import job_folder
 
 
@@ -54,3 +55,19 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
     vectors = vector_search.whole_vectors(table, 1024, "vec_id", "embedding")
     return vector_search.search(vectors.where("id % 100 = 0"), vectors)
+
+
+def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cuts all passages of 400 bytes that occur again, and returns a digest of what is left of each document."""
+    cut = repeated_passages.remove_repeated_passages(documents(spark, tables_dir), 400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, how many of them repeat an earlier line, and a digest of the text without those."""
+    docs = documents(spark, tables_dir).select("doc_id", "text", F.regexp_count("text", F.lit("\\n")).alias("feeds"))
+    cut = line_dedup.deduplicate_lines(docs, removed_column="removed")
+    return cut.select(
+        "doc_id", F.coalesce(F.col("feeds") + 1, F.lit(0)).cast("long").alias("n_lines"), F.size("removed").cast("long").alias("n_removed"),
+        F.array_sort("removed").alias("removed_lines"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"),
+    )

@@ -140,14 +140,8 @@ def joining_links(group: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": node.take(pa.array(a, pa.int64())), "b": node.take(pa.array(b, pa.int64()))})
 
 
-def group_near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Groups documents whose sets of five-word shingles share at least ``percent`` of their union.
-
-    Returns doc_id, n_shingles, component_id (the smallest id that links reach) and kept
-    (whether it is the document's own), one row for each row of ``docs``. Documents with
-    equal sets are one node, so copies cost nothing further. Texts without words are linked
-    with nothing. A document without an id takes part, but never gives a group its id.
-    """
+def _grouped(docs: DataFrame, percent: int, id_column: str, text_column: str) -> DataFrame:
+    """doc_id, text_hash, n_shingles, component_id and whether a row is the one of its group to keep."""
     spark = docs.sparkSession
     folder = job_folder(spark, "near-duplicates")
 
@@ -189,6 +183,36 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "
     found = connected_components(links.unionByName(stored(more, "further-links")))
 
     grouped = signed.join(found, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    smallest = grouped.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
-    labelled = grouped.join(smallest, "group", "left").withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")))
-    return labelled.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    row = F.struct("doc_id", "text_hash")
+    named = F.min(F.when(F.col("doc_id").isNotNull(), row))
+    keepers = grouped.where("n_shingles > 0").groupBy("group").agg(F.coalesce(named, F.min(row)).alias("keeper"))
+    alone = F.col("n_shingles") == 0
+    return grouped.join(keepers, "group", "left").select(
+        "doc_id", "text_hash", "n_shingles",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("keeper.doc_id")).alias("component_id"),
+        (alone | row.eqNullSafe(F.col("keeper"))).alias("keeper"),
+    )
+
+
+def group_near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Groups documents whose sets of five-word shingles share at least ``percent`` of their union.
+
+    Returns doc_id, n_shingles, component_id (the smallest id that links reach) and kept
+    (whether it is the document's own), one row for each row of ``docs``. Documents with
+    equal sets are one node, so copies cost nothing further. Texts without words are linked
+    with nothing. A document without an id takes part, but gives a group its id only if no
+    member has one.
+    """
+    grouped = _grouped(docs, percent, id_column, text_column)
+    return grouped.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def keep_one_of_each(docs: DataFrame, percent: int = 75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` with one document of each group, the one with the smallest id.
+
+    Rows equal in id and text are one document and stay together. Texts without words stay.
+    """
+    kept = _grouped(docs, percent, id_column, text_column).where("keeper").select("doc_id", "text_hash").distinct()
+    text_hash = F.xxhash64(F.coalesce(docs[text_column].cast("string"), F.lit("")))
+    same = docs[id_column].cast("long").eqNullSafe(kept["doc_id"]) & (text_hash == kept["text_hash"])
+    return docs.join(kept, same, "left_semi")

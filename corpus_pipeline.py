@@ -8,20 +8,38 @@ back, so a lost executor costs at most one stage's work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardioframe.llm import encoding, packing, pii, quality
+from cardioframe.llm import encoding, line_dedup, near_duplicates, packing, pii, quality
 from cardioframe.llm.jobs import documents
 from cardioframe.session import job_folder
 
 
+def measured(docs: DataFrame) -> DataFrame:
+    """The documents with their lengths brought up to date."""
+    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return quality.keep_good(docs)
 
 
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents without the lines that repeat earlier ones; a document that loses all its text goes."""
+    cut = line_dedup.deduplicate_lines(docs, removed_column="removed_lines")
+    left = cut.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
+    return measured(left.drop("removed_lines"))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return near_duplicates.keep_one_of_each(docs)
+
+
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces personal data by the name of its kind."""
-    return pii.mask_personal_data(docs)
+    return measured(pii.mask_personal_data(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,6 +49,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 STAGES = [
     ("quality rules", drop_poor_documents),
+    ("line deduplication", drop_repeated_lines),
+    ("near duplicates", drop_near_duplicates),
     ("personal data", mask_personal_data),
     ("packing", pack_sequences),
 ]
