@@ -165,7 +165,7 @@ class ByteLevelEncoder:
         if spec["normalizer"] or not plain or made != sorted(made) or model.get("end_of_word_suffix"):
             raise ValueError(f"{path} is no plain byte-level vocabulary")
         to_byte = {c: b for b, c in byte_letters().items()}
-        self._exact = PieceEncoder(path)
+        self._path = path
         self.largest_id = max([*vocab.values(), *(t["id"] for t in spec["added_tokens"])])
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._fast = tiktoken.Encoding(
@@ -180,12 +180,18 @@ class ByteLevelEncoder:
         far = starts[:-1][np.diff(starts) > LONGEST_STRETCH]
         slow = set((np.searchsorted(offsets, far, side="right") - 1).tolist())
         ids = [
-            self._exact.encode(texts.slice(i, 1))[0] if i in slow else self._fast.encode_to_numpy(text or "", allowed_special="all")
+            piece_encoder(self._path).encode(texts.slice(i, 1))[0] if i in slow else self._fast.encode_to_numpy(text or "", allowed_special="all")
             for i, text in enumerate(texts.to_pylist())
         ]
         return np.concatenate([np.zeros(0, np.uint32), *ids]), np.concatenate([[0], np.cumsum([len(x) for x in ids], dtype=np.int64)])
 
 
+@functools.cache
+def byte_level_encoder(path: str) -> ByteLevelEncoder:
+    """The encoder of a file, loaded once by each worker."""
+    return ByteLevelEncoder(path)
+
+
 def byte_letters() -> dict[int, str]:
     """The printable letter that byte-level vocabularies write for each byte."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

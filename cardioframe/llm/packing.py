@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardioframe.llm.columns import text_blocks
-from cardioframe.llm.encoding import ByteLevelEncoder
+from cardioframe.llm.encoding import byte_level_encoder
 from cardioframe.session import job_folder
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long"
@@ -72,7 +72,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, limit: int, end_id: int)
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen, part = ByteLevelEncoder(tokenizer_path), np.zeros(limit + 1, np.int64), TaskContext.get().partitionId()
+        encoder, seen, part = byte_level_encoder(tokenizer_path), np.zeros(limit + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
             done = 0
             for texts in text_blocks(batch.column("text")):

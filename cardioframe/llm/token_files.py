@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardioframe.llm.columns import text_blocks
-from cardioframe.llm.encoding import ByteLevelEncoder
+from cardioframe.llm.encoding import byte_level_encoder
 
 PARTS = "part int, name string, n_docs long, n_ids long, id_type string"
 #: Stands in a .docs file for a document without an id.
@@ -39,7 +39,7 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = ByteLevelEncoder(tokenizer_path), TaskContext.get().partitionId()
+        encoder, part = byte_level_encoder(tokenizer_path), TaskContext.get().partitionId()
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
         name = f"{part:06d}-{uuid.uuid4().hex}"
