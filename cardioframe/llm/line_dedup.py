@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardioframe.llm.columns import bytes_of, strings, text_blocks, words_of
@@ -129,10 +129,15 @@ def repeated_lines(docs: DataFrame, percent: int, least_words: int) -> DataFrame
 
     lines = stored(indexed_lines(docs, shingle_frequencies(docs, least_words), percent, least_words), "lines")
     place = F.struct("doc_id", "number", "text_hash")
-    distinct = lines.groupBy("line").agg(F.min(place).alias("first"), F.first("prefix").alias("prefix"), F.first("size").alias("size"))
-    tokens = distinct.select("line", "first", "size", F.posexplode("prefix").alias("at", "token"))
-    common = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("first", "line", "size", "at")).alias("earliest")).where("n > 1")
-    members = stored(tokens.join(common, "token"), "members")
+    distinct = stored(lines.groupBy("line").agg(F.min(place).alias("first"), F.first("prefix").alias("prefix"), F.first("size").alias("size")), "distinct")
+    # Nearly all shingles occur in one line only, so nothing but their hash and the line travels.
+    tokens = distinct.select("line", F.explode("prefix").alias("token"))
+    common = tokens.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("token"))).where("n > 1")
+    members = stored(
+        common.join(distinct, "line").select("token", "line", "n", "first", "size", (F.array_position("prefix", F.col("token")) - 1).alias("at")), "members"
+    )
+    earliest = members.groupBy("token").agg(F.min(F.struct("first", "line", "size", "at")).alias("earliest"))
+    members = members.join(earliest, "token")
 
     # The words of the lines that may have a match.
     wanted = members.select("line", "first").distinct().groupBy("first.doc_id", "first.text_hash").agg(
