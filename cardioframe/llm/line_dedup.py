@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardioframe.llm.columns import bytes_of, strings, text_blocks, words_of
 from cardioframe.llm.shingles import mixed, shared, shingle_hashes
-from cardioframe.session import job_folder
+from cardioframe.llm.workspace import Workspace
 
 #: Shingle frequencies are counted in this many classes by hash; the order they give need only be the same everywhere.
 CLASSES = 1 << 16
@@ -120,22 +120,16 @@ def later_matches(group: pa.Table, percent: int) -> pa.Table:
 
 def repeated_lines(docs: DataFrame, percent: int, least_words: int) -> DataFrame:
     """Numbers of the lines to remove from each text: doc_id, text_hash, numbers. ``docs`` has these and text."""
-    spark = docs.sparkSession
-    folder = job_folder(spark, "line-dedup")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+    work = Workspace(docs.sparkSession, "line-dedup")
+    stored = work.stored
 
     lines = stored(indexed_lines(docs, shingle_frequencies(docs, least_words), percent, least_words), "lines")
     place = F.struct("doc_id", "number", "text_hash")
     distinct = stored(lines.groupBy("line").agg(F.min(place).alias("first"), F.first("prefix").alias("prefix"), F.first("size").alias("size")), "distinct")
     # Nearly all shingles occur in one line only, so nothing but their hash and the line travels.
-    tokens = distinct.select("line", F.explode("prefix").alias("token"))
+    tokens = distinct.select("line", F.posexplode("prefix").alias("at", "token"))
     common = tokens.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("token"))).where("n > 1")
-    members = stored(
-        common.join(distinct, "line").select("token", "line", "n", "first", "size", (F.array_position("prefix", F.col("token")) - 1).alias("at")), "members"
-    )
+    members = stored(common.join(distinct.select("line", "first", "size"), "line"), "members")
     earliest = members.groupBy("token").agg(F.min(F.struct("first", "line", "size", "at")).alias("earliest"))
     members = members.join(earliest, "token")
 
@@ -186,7 +180,9 @@ def repeated_lines(docs: DataFrame, percent: int, least_words: int) -> DataFrame
 
     judged = lines.join(distinct.select("line", "first").join(matched, "line", "left"), "line")
     again = F.col("matched").isNotNull() | ~place.eqNullSafe(F.col("first"))
-    return judged.where(again).groupBy("doc_id", "text_hash").agg(F.collect_set("number").alias("numbers"))
+    gone = stored(judged.where(again).groupBy("doc_id", "text_hash").agg(F.collect_set("number").alias("numbers")), "removed")
+    work.drop("lines", "distinct", "members", "texts", "first-matches", "further-matches")
+    return gone
 
 
 def without_lines(text: Column, numbers: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardioframe.llm.columns import text_blocks
 from cardioframe.llm.components import connected_components
 from cardioframe.llm.shingles import mixed, shared, shingle_hashes
-from cardioframe.session import job_folder
+from cardioframe.llm.workspace import Workspace
 
 #: 32 bands of four values: two documents with a similarity of 0.75 share no bucket once in 190,000 cases.
 BANDS = 32
@@ -142,12 +142,8 @@ def joining_links(group: pa.Table, percent: int) -> pa.Table:
 
 def _grouped(docs: DataFrame, percent: int, id_column: str, text_column: str) -> DataFrame:
     """doc_id, text_hash, n_shingles, component_id and whether a row is the one of its group to keep."""
-    spark = docs.sparkSession
-    folder = job_folder(spark, "near-duplicates")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+    work = Workspace(docs.sparkSession, "near-duplicates")
+    stored = work.stored
 
     text = docs.select(
         docs[id_column].cast("long").alias("doc_id"), F.coalesce(docs[text_column].cast("string"), F.lit("")).alias("text")
@@ -181,6 +177,7 @@ def _grouped(docs: DataFrame, percent: int, id_column: str, text_column: str) ->
     )
     more = cells.groupBy("bucket", "low", "high").applyInArrow(lambda group: joining_links(group, percent), "a binary, b binary")
     found = connected_components(links.unionByName(stored(more, "further-links")))
+    work.drop("members", "texts")
 
     grouped = signed.join(found, "node", "left").withColumn("group", F.coalesce("component", "node"))
     row = F.struct("doc_id", "text_hash")

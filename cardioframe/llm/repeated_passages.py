@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cardioframe.llm.columns import bytes_of, text_blocks
 from cardioframe.llm.shingles import mixed
 from cardioframe.llm.suffix_sort import common_prefix, deep_shallow_order
-from cardioframe.session import job_folder
+from cardioframe.llm.workspace import Workspace
 
 #: Bytes of an anchor's gram, a power of two below the window.
 GRAM = 128
@@ -183,15 +183,12 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
 
     ``docs`` has doc_id, text and text_key.
     """
-    spark = docs.sparkSession
-    folder = job_folder(spark, "repeated-passages")
-    anchors(docs, window).write.parquet(f"{folder}/anchors")
-    found = spark.read.schema(ANCHORS).parquet(f"{folder}/anchors")
+    work = Workspace(docs.sparkSession, "repeated-passages")
+    found = work.stored(anchors(docs, window), "anchors")
     contexts = found.groupBy("gram", "context", "before", "after").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_key", "doc_id", "at")).alias("sample")
     )
-    contexts.write.parquet(f"{folder}/contexts")
-    contexts = spark.read.schema(contexts.schema).parquet(f"{folder}/contexts")
+    contexts = work.stored(contexts, "contexts")
 
     # Equal surroundings: every window around the anchor is repeated.
     whole = contexts.where((F.col("copies") > 1) & (F.col("before") + F.col("after") >= window)).select("gram", "context", "before", "after")
@@ -204,7 +201,9 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
 
     reach = whole.unionByName(partly).select("gram", "context", F.col("before").alias("back"), F.col("after").alias("on"))
     spans = found.join(reach, ["gram", "context"]).select("text_key", (F.col("at") - F.col("back")).alias("start"), (F.col("at") + F.col("on")).alias("end"))
-    return spans.distinct().groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    spans = work.stored(spans.distinct().groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")), "spans")
+    work.drop("anchors", "contexts")
+    return spans
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
