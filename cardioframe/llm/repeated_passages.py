@@ -24,7 +24,7 @@ from cardioframe.llm.workspace import Workspace
 #: Bytes of an anchor's gram, a power of two below the window.
 GRAM = 128
 
-ANCHORS = "text_key binary, doc_id long, at long, gram long, context long, before int, after int"
+ANCHORS = "text_key long, doc_id long, at long, gram long, context long, before int, after int"
 CONTEXTS = "gram long, context long, copies long, left binary, right binary"
 EXTENTS = "gram long, context long, before int, after int"
 
@@ -179,7 +179,7 @@ def compare_contexts(contexts: DataFrame, window: int) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    """The spans (start, end) in bytes of each distinct text that repeated windows cover: text_key, spans.
+    """The spans (start, end) in bytes of each text that repeated windows cover: text_key, doc_id, spans.
 
     ``docs`` has doc_id, text and text_key.
     """
@@ -200,8 +200,8 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     partly = compare_contexts(cut_contexts(docs.join(places, same).select("text", "places")), window)
 
     reach = whole.unionByName(partly).select("gram", "context", F.col("before").alias("back"), F.col("after").alias("on"))
-    spans = found.join(reach, ["gram", "context"]).select("text_key", (F.col("at") - F.col("back")).alias("start"), (F.col("at") + F.col("on")).alias("end"))
-    spans = work.stored(spans.distinct().groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")), "spans")
+    spans = found.join(reach, ["gram", "context"]).select("text_key", "doc_id", (F.col("at") - F.col("back")).alias("start"), (F.col("at") + F.col("on")).alias("end"))
+    spans = work.stored(spans.distinct().groupBy("text_key", "doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")), "spans")
     work.drop("anchors", "contexts")
     return spans
 
@@ -215,7 +215,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 400, id_column: str
     than ``window`` stay whole.
     """
     text = F.coalesce(docs[text_column].cast("string"), F.lit(""))
-    keyed = docs.select(docs[id_column].cast("long").alias("doc_id"), text.alias("text")).withColumn("text_key", F.unhex(F.md5("text")))
+    keyed = docs.select(docs[id_column].cast("long").alias("doc_id"), text.alias("text")).withColumn("text_key", F.xxhash64("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,5 +237,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 400, id_column: str
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    joined = keyed.join(repeated_spans(keyed, window), "text_key", "left").select("doc_id", "text", "spans")
+    found = repeated_spans(keyed, window)
+    same = (found["text_key"] == keyed["text_key"]) & found["doc_id"].eqNullSafe(keyed["doc_id"])
+    joined = keyed.join(found, same, "left").select(keyed["doc_id"], "text", "spans")
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

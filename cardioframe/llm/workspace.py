@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardioframe.session import job_folder
@@ -22,6 +24,9 @@ class Workspace:
         path = f"{self._folder}/{name}"
         df.write.parquet(path)
         self._made.add(path)
+        # Executors delete the shuffle files of finished steps only once the driver has let go of their plans.
+        gc.collect()
+        self._spark._jvm.System.gc()
         return self._spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
