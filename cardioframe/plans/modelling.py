@@ -198,7 +198,7 @@ class TrainedRun:
     metrics: DataFrame
 
 
-_RUNS: dict[tuple[str, str], TrainedRun] = {}
+_RUNS: dict[tuple[str, str, str], TrainedRun] = {}
 
 
 def _split_clean(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -209,11 +209,11 @@ def _split_clean(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
 def trained_run(spark: SparkSession, tables_dir: str) -> TrainedRun:
     """Splits, fits preparation on training rows, tunes, refits and scores the test rows.
 
-    One run per screenings table is kept for the life of the process, so
+    One run per screenings table is kept for the life of the Spark application, so
     the reports on the same run (summary, search spread, round trip) share
     a single search instead of repeating 46 fits.
     """
-    key = (tables_dir, _fingerprint(spark, table_path(tables_dir, "screenings")))
+    key = (spark.sparkContext.applicationId, tables_dir, _fingerprint(spark, table_path(tables_dir, "screenings")))
     if key in _RUNS:
         return _RUNS[key]
     train_clean, test_clean = _split_clean(spark, tables_dir)

@@ -41,7 +41,9 @@ def parse_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     The results are kept as columns so later expressions reference them
     instead of re-reading the text.
     """
-    body = F.from_json(F.col(payload), _BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    body = F.from_json(F.col(payload), _BODY_SCHEMA, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+    })
     staged = df.withColumn("_body", body)
     # Only a fraction, an exponent, an overflow or a negative zero can be re-printed
     # differently from the body, so the body is scanned for a field's literal only
@@ -58,7 +60,8 @@ def parse_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
         tok = F.col(f"_tok_{f}")
         cols[f] = (
             F.when(malformed, F.lit(None).cast("string"))
-            .when(tok.rlike("^-?[0-9]"), tok)
+            # A key of the same name inside a nested object has another value.
+            .when(tok.rlike("^-?[0-9]") & (tok.try_cast("double") == F.col(f"_body.{f}").try_cast("double")), tok)
             .otherwise(F.col(f"_body.{f}"))
         )
     return staged.withColumns(cols).drop("_body", *[f"_tok_{f}" for f in REQUEST_FIELDS])

@@ -33,13 +33,15 @@ def read_screenings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Reads comma-separated screening records with a header.
 
-    The raw screening schema is declared by default; pass ``schema="infer"``
-    to let Spark infer types with an extra pass over the data.
+    Columns are found by their names in the header, in any order, and cast to the
+    declared schema, by default that of raw screenings; pass ``schema="infer"`` to let
+    Spark infer types with an extra pass over the data.
     """
     reader = spark.read.option("header", True)
     if schema == "infer":
         return reader.option("inferSchema", True).csv(path)
-    return reader.schema(schema or SCREENING_SCHEMA).csv(path)
+    texts = reader.csv(path)
+    return texts.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in (schema or SCREENING_SCHEMA).fields])
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
