@@ -37,9 +37,18 @@ def _by_class_values(df: DataFrame, cols: list[str], label: str) -> DataFrame:
     return vals.select("column", "value", F.explode(groups).alias(label))
 
 
+def _edge(lo: Column, span: Column, k: Column, i: Column) -> Column:
+    """Lower edge of bin ``i``."""
+    return lo + i * span / k
+
+
 def _bin(value: Column, lo: Column, span: Column, k: Column) -> Column:
-    """Equal-width bin of a value: half-open bins, the last one closed; one bin when span is 0."""
-    raw = F.floor((value - lo) * k / span).cast("int")
+    """Equal-width bin of a value: half-open bins, the last one closed; one bin when span is 0.
+
+    The division may round across an edge, so the edges themselves decide.
+    """
+    near = F.floor((value - lo) * k / span).cast("int")
+    raw = F.when(value < _edge(lo, span, k, near), near - 1).when(value >= _edge(lo, span, k, near + 1), near + 1).otherwise(near)
     return F.when(span == 0, F.lit(0)).when(raw >= k, k - 1).otherwise(raw)
 
 
@@ -73,8 +82,8 @@ def _binned_counts(vals: DataFrame, stats: DataFrame, keys: list[str]) -> DataFr
     edges = stats.select(*keys, "lo", "span", "k", F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("bin"))
     edges = edges.select(
         *keys, "bin",
-        (F.col("lo") + F.col("bin") * F.col("span") / F.col("k")).alias("lower"),
-        (F.col("lo") + (F.col("bin") + 1) * F.col("span") / F.col("k")).alias("upper"),
+        _edge(F.col("lo"), F.col("span"), F.col("k"), F.col("bin")).alias("lower"),
+        _edge(F.col("lo"), F.col("span"), F.col("k"), F.col("bin") + 1).alias("upper"),
     )
     out = edges.join(counts, keys + ["bin"], "left")
     return out.select(*keys, F.col("bin").cast("int").alias("bin"), "lower", "upper",

@@ -9,13 +9,13 @@ id, so they do not depend on row order, partitioning or reruns.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,9 +68,10 @@ def with_label(df: DataFrame, label: str = "cardio") -> DataFrame:
     return df.withColumn("label", F.col(label).cast("double"))
 
 
-def fit_logistic(df: DataFrame, features: list[str] = FEATURES, reg_param: float = 0.01, elastic_net: float = 0.0,
+def fit_logistic(df: DataFrame, features: list[str] | None = None, reg_param: float = 0.01, elastic_net: float = 0.0,
                  max_iter: int = MAX_ITER) -> PipelineModel:
-    return estimator(features, reg_param, elastic_net, max_iter).fit(with_label(df))
+    """Fits the pipeline on the named inputs, or on those that ``resolve_features`` finds."""
+    return estimator(features or resolve_features(df), reg_param, elastic_net, max_iter).fit(with_label(df))
 
 
 def coefficients(model: PipelineModel, spark: SparkSession) -> DataFrame:
@@ -106,23 +107,36 @@ def training_frame(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def tune_model(train: DataFrame, features: list[str] = FEATURES, folds: int = 5, parallelism: int = 4,
+def tune_model(train: DataFrame, features: list[str] | None = None, folds: int = 5, parallelism: int = 4,
                reg_params: list[float] = REG_PARAMS, elastic_nets: list[float] = ELASTIC_NETS) -> TuningResult:
     """Cross-validates the penalty grid on folds derived from the id and refits the best point.
 
-    ``parallelism`` fits run at once; each fit is itself distributed.
+    The inputs are those named, or the ones ``resolve_features`` finds. They are
+    scaled once for each fold, with the other folds' statistics. ``parallelism``
+    fits run at once; each fit is itself distributed.
     """
-    data = training_frame(with_label(train).withColumn("fold", fold_of(F.col("id"), folds)))
-    pipe = estimator(features)
-    lr = pipe.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(lr.regParam, reg_params).addGrid(lr.elasticNetParam, elastic_nets).build()
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=auc_evaluator(),
-                        foldCol="fold", numFolds=folds, parallelism=parallelism, collectSubModels=False)
-    cv_model = cv.fit(data)
-    points = [(float(m[lr.regParam]), float(m[lr.elasticNetParam])) for m in grid]
-    aucs = [float(a) for a in cv_model.avgMetrics]
-    best = max(range(len(aucs)), key=lambda i: (aucs[i], -i))
-    return TuningResult(cv_model.bestModel, points, aucs, best)
+    features = features or resolve_features(train)
+    fold = fold_of(F.col("id"), folds).alias("fold")
+    data = training_frame(with_label(train).select(*features, "label", fold))
+    assembler, scaler, lr = estimator(features).getStages()
+    vectors = assembler.transform(data).select("features_vec", "label", "fold")
+    points = [(r, e) for r in reg_params for e in elastic_nets]
+    aucs = [0.0] * len(points)
+    with ThreadPool(parallelism) as pool:
+        for k in range(folds):
+            scaling = scaler.fit(vectors.where(F.col("fold") != k))
+            scaled = scaling.transform(vectors).select("scaled_vec", "label", "fold")
+            inside, held = scaled.where(F.col("fold") != k).persist(), scaled.where(F.col("fold") == k).persist()
+
+            def auc(point: tuple[float, float], inside: DataFrame = inside, held: DataFrame = held) -> float:
+                model = lr.fit(inside, {lr.regParam: point[0], lr.elasticNetParam: point[1]})
+                return auc_evaluator().evaluate(model.transform(held))
+
+            aucs = [total + a / folds for total, a in zip(aucs, pool.map(auc, points, chunksize=1), strict=True)]
+            inside.unpersist()
+            held.unpersist()
+    best = max(range(len(points)), key=lambda i: (aucs[i], -i))
+    return TuningResult(estimator(features, *points[best]).fit(data), points, aucs, best)
 
 
 def cv_results(result: TuningResult, spark: SparkSession) -> DataFrame:

@@ -11,10 +11,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardioframe.functions import features as ff
+from cardioframe.operators.derive import band_index_frame
+from cardioframe.operators.modelling import load_model, predict
+from cardioframe.operators.preparation import Preparation, derive_capped
 from cardioframe.operators.validation import num, with_api_error
 from cardioframe.schema import FEATURES, REQUEST_FIELDS
 
@@ -43,6 +47,34 @@ class LinearModel:
     def probability(self, inputs: dict[str, Column]) -> Column:
         return ff.sigmoid(self.logit(inputs))
 
+    def with_probability(self, df: DataFrame) -> DataFrame:
+        """Adds ``p``, the probability of disease."""
+        return df.withColumn("p", self.probability({f: F.col(f) for f in FEATURES}))
+
+
+@dataclass(frozen=True)
+class TrainedModel:
+    """A fitted pipeline with the fences and band codes of its training rows."""
+
+    pipeline: PipelineModel
+    preparation: Preparation
+
+    def with_probability(self, df: DataFrame) -> DataFrame:
+        """Adds ``p``, the probability of disease; NULL where an input is missing.
+
+        Values are capped, banded and coded as in training; the columns of ``df`` stay as given.
+        """
+        assembler, *rest = self.pipeline.stages
+        pipeline = PipelineModel([assembler.copy().setHandleInvalid("keep"), *rest])
+        given = df.select(F.struct("*").alias("given"), *REQUEST_FIELDS, F.lit(0.0).alias("label"))
+        prepared = band_index_frame(derive_capped(given, self.preparation.fences), self.preparation.band_codes)
+        return predict(pipeline, prepared).select("given.*", F.when(~F.isnan("score"), F.col("score")).alias("p"))
+
+
+def load_trained_model(spark: SparkSession, path: str) -> TrainedModel:
+    """The model that a training job saved in ``path``."""
+    return TrainedModel(*load_model(path, spark))
+
 
 def load_linear_model(terms: DataFrame, model_id: int) -> LinearModel:
     """Reads one model's terms; refuses a model with unknown or too many inputs."""
@@ -91,10 +123,9 @@ def risk_reasons_frame(features: DataFrame) -> DataFrame:
         c("ap_hi"), c("ap_lo"), c("cholesterol"), c("gluc"), c("bmi"), c("smoke"), c("alco"), c("active"), c("age_years")))
 
 
-def explained(features: DataFrame, model: LinearModel) -> DataFrame:
+def explained(features: DataFrame, model: LinearModel | TrainedModel) -> DataFrame:
     """Valid requests with probability, reasons, explanation kind and sentence."""
-    inputs = {f: F.col(f) for f in FEATURES}
-    df = risk_reasons_frame(features).withColumn("p", model.probability(inputs))
+    df = model.with_probability(risk_reasons_frame(features))
     df = df.withColumn("kind", ff.explanation_kind(F.col("p"), F.col("reasons")))
     df = df.withColumns({"shown": ff.shown_reasons(F.col("kind"), F.col("reasons")),
                          "more": ff.more_reasons(F.col("kind"), F.col("reasons")).cast("int")})
@@ -102,7 +133,7 @@ def explained(features: DataFrame, model: LinearModel) -> DataFrame:
         F.col("kind"), F.col("shown"), F.col("more"), F.col("risk_score"), F.col("bmi"), F.col("age_years")))
 
 
-def score_requests(df: DataFrame, model: LinearModel, keep: list[str] | None = None) -> DataFrame:
+def score_requests(df: DataFrame, model: LinearModel | TrainedModel, keep: list[str] | None = None) -> DataFrame:
     """One response per request: scored and explained when valid, else only its error.
 
     Invalid requests stay in the output with their first failure; the job

@@ -47,8 +47,8 @@ def curve_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_metrics(scores: DataFrame, group: list[str]) -> DataFrame:
-    """Six metrics and the confusion counts per group, from one cached copy of the scores."""
-    scores = scores.where(F.col("score").isNotNull()).cache()
+    """Six metrics and the confusion counts per group."""
+    scores = scores.where(F.col("score").isNotNull())
     counts = ev.confusion_counts(scores, group)
     cls = ev.classification_metrics(counts, group)
     areas = ev.curve_areas(ev.curve_points(scores, group), group).select(*group, "roc_auc", "pr_auc")

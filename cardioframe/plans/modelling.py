@@ -13,11 +13,8 @@ from cardioframe.functions import features as ff
 from cardioframe.operators import modelling as md
 from cardioframe.operators import profile as prof
 from cardioframe.operators.cleaning import clean_records, drop_duplicates, filter_plausible, plausible
-from cardioframe.operators.preparation import (
-    Preparation, derive_capped, fit_preparation, prepare_inputs, processed_table,
-)
-from cardioframe.operators.scoring import LinearModel, load_linear_model, serving_inputs
-from cardioframe.operators.validation import num, with_api_error
+from cardioframe.operators.preparation import Preparation, fit_preparation, prepare_inputs, processed_table
+from cardioframe.operators.scoring import LinearModel, load_linear_model, load_trained_model, score_requests, serving_inputs
 from cardioframe.plans.holdout import run_metrics, write_metrics_table
 from cardioframe.schema import FEATURES, MEASURES, RAW_COLUMNS, REQUEST_FIELDS
 from cardioframe.session import checkpoint_root, job_folder
@@ -61,10 +58,10 @@ def processed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_processed(df: DataFrame, prep: Preparation, location: str) -> None:
-    """Writes the processed table and, beside it, the ordered list of its input names."""
-    write_parquet(df, f"{location}/table")
+    """Writes the ordered list of input names and, last, the processed table, whose marker completes the copy."""
     df.sparkSession.createDataFrame([(i + 1, n) for i, n in enumerate(prep.features)], "position int, feature string") \
         .coalesce(1).write.mode("overwrite").json(f"{location}/features")
+    write_parquet(df, f"{location}/table")
 
 
 def prepare_screenings(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
@@ -198,34 +195,20 @@ class TrainedRun:
     metrics: DataFrame
 
 
-_RUNS: dict[tuple[str, str, str], TrainedRun] = {}
-
-
 def _split_clean(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     clean = md.train_test_split(clean_checkpoint(spark, tables_dir))
     return clean.where(F.col("split") == "train").drop("split"), clean.where(F.col("split") == "test").drop("split")
 
 
 def trained_run(spark: SparkSession, tables_dir: str) -> TrainedRun:
-    """Splits, fits preparation on training rows, tunes, refits and scores the test rows.
-
-    One run per screenings table is kept for the life of the Spark application, so
-    the reports on the same run (summary, search spread, round trip) share
-    a single search instead of repeating 46 fits.
-    """
-    key = (spark.sparkContext.applicationId, tables_dir, _fingerprint(spark, table_path(tables_dir, "screenings")))
-    if key in _RUNS:
-        return _RUNS[key]
+    """Splits, fits preparation on training rows, tunes, refits and scores the test rows."""
     train_clean, test_clean = _split_clean(spark, tables_dir)
     prep = fit_preparation(train_clean)
-    train_in = prepare_inputs(train_clean, prep)
     test_in = prepare_inputs(test_clean, prep).checkpoint(eager=True)
-    tuning = md.tune_model(train_in, FEATURES)
+    tuning = md.tune_model(prepare_inputs(train_clean, prep))
     scored = md.predict(tuning.model, test_in).select("id", "cardio", "score").withColumn("_all", F.lit(1))
-    metrics = run_metrics(scored, ["_all"]).drop("_all").checkpoint(eager=True)
-    run = TrainedRun(tuning.model, prep, tuning, test_in, metrics)
-    _RUNS[key] = run
-    return run
+    metrics = run_metrics(scored.checkpoint(eager=True), ["_all"]).drop("_all")
+    return TrainedRun(tuning.model, prep, tuning, test_in, metrics)
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -237,16 +220,22 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, folder: str | None
     return stored.drop("_all")
 
 
+def tuned(spark: SparkSession, tables_dir: str) -> md.TuningResult:
+    """The penalty search on the training rows of the processed table."""
+    rows = md.train_test_split(processed(spark, tables_dir))
+    return md.tune_model(rows.where(F.col("split") == "train"))
+
+
 def tune_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return md.cv_results(trained_run(spark, tables_dir).tuning, spark)
+    return md.cv_results(tuned(spark, tables_dir), spark)
 
 
 def cv_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return md.cv_score_summary(md.cv_results(trained_run(spark, tables_dir).tuning, spark))
+    return md.cv_score_summary(md.cv_results(tuned(spark, tables_dir), spark))
 
 
 def model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return md.model_summary(trained_run(spark, tables_dir).model, spark)
+    return md.model_summary(tuned(spark, tables_dir).model, spark)
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,7 +276,8 @@ def predict_fixed_model(spark: SparkSession, tables_dir: str, model_id: int = DE
 
 
 def evaluate_fixed_model(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_FIXED_MODEL) -> DataFrame:
-    scored = predict_fixed_model(spark, tables_dir, model_id).withColumn("_all", F.lit(1))
+    checkpoint_root(spark)
+    scored = predict_fixed_model(spark, tables_dir, model_id).withColumn("_all", F.lit(1)).checkpoint()
     m = run_metrics(scored, ["_all"])
     return m.select((F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("rows"),
                     "accuracy", "precision", "recall", "f1_score", "roc_auc", "pr_auc", "tn", "fp", "fn", "tp")
@@ -305,41 +295,15 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return md.feature_importance(read_table(spark, tables_dir, "model_terms"))
 
 
-def score_requests_trained(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores requests with the model trained in this run, using its saved fences and band codes.
+def score_requests_trained(spark: SparkSession, tables_dir: str, model_folder: str | None = None) -> DataFrame:
+    """Scores requests with a trained model, its saved fences and its band codes.
 
-    Valid requests are capped with the training fences, banded with the
-    training cuts and coded with the training label frequencies (a label
-    training never saw gets the next free code), then scored by the fitted
-    pipeline. Invalid requests keep their first validation error.
+    ``model_folder`` is the ``model`` folder that ``train_and_evaluate`` wrote;
+    without one a model is trained and saved first. Invalid requests keep their
+    first validation error.
     """
-    from cardioframe.operators.derive import band_index_frame
-
-    run = trained_run(spark, tables_dir)
-    checked = with_api_error(read_requests(spark, tables_dir))
-    ok = F.col("error_code").isNull()
-    invalid = checked.where(~ok).select("request_id", "error_field", "error_code")
-    valid = checked.where(ok).select("request_id", *[F.col(num(f)).alias(f) for f in REQUEST_FIELDS])
-    prepared = band_index_frame(derive_capped(valid, run.prep.fences), run.prep.band_codes)
-    scored = md.predict(run.model, prepared.withColumn("label", F.lit(0.0)))
-    p = F.col("score")
-    raw = valid.select("request_id", *[F.col(f).alias(f"_raw_{f}") for f in REQUEST_FIELDS])
-    scored = scored.select("request_id", "score").join(raw, "request_id")
-    rv = {f: F.col(f"_raw_{f}") for f in REQUEST_FIELDS}
-    inputs = serving_inputs(rv)
-    reasons = ff.risk_reasons(rv["ap_hi"], rv["ap_lo"], rv["cholesterol"], rv["gluc"], inputs["bmi"], rv["smoke"],
-                              rv["alco"], rv["active"], rv["age_years"])
-    kind = ff.explanation_kind(p, reasons)
-    out = scored.select(
-        "request_id",
-        F.when(p > 0.5, 1).otherwise(0).alias("prediction"),
-        F.when(p > 0.5, "has_disease").otherwise("no_disease").alias("prediction_label"),
-        F.struct((F.lit(1.0) - p).alias("no_disease"), p.alias("has_disease")).alias("probability"),
-        ff.confidence(p).alias("confidence"), ff.risk_level(p).alias("risk_level"),
-        F.bround(inputs["bmi"], 2).alias("bmi"), F.bround(inputs["pulse_pressure"], 2).alias("pulse_pressure"),
-        inputs["risk_score"].alias("risk_score"),
-        ff.explanation_sentence(kind, ff.shown_reasons(kind, reasons), ff.more_reasons(kind, reasons),
-                                inputs["risk_score"], inputs["bmi"], rv["age_years"]).alias("explanation"),
-        F.lit(None).cast("string").alias("error_field"), F.lit(None).cast("string").alias("error_code"),
-    )
-    return out.unionByName(invalid, allowMissingColumns=True)
+    if model_folder is None:
+        folder = job_folder(spark, "trained")
+        train_and_evaluate(spark, tables_dir, folder)
+        model_folder = f"{folder}/model"
+    return score_requests(read_requests(spark, tables_dir), load_trained_model(spark, model_folder))

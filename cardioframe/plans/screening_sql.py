@@ -151,16 +151,13 @@ s AS (
     CASE WHEN span = 0 THEN 1 ELSE CAST(ceil(span / (CASE WHEN iqr = 0 THEN sturges WHEN fd < sturges THEN fd ELSE sturges END)) AS INTEGER) END AS k
   FROM s1
 ),
-b AS (
-  SELECT v."column", CASE WHEN s.span = 0 THEN 0
-                        WHEN CAST(floor((v.value - s.lo) * s.k / s.span) AS INTEGER) >= s.k THEN s.k - 1
-                        ELSE CAST(floor((v.value - s.lo) * s.k / s.span) AS INTEGER) END AS bin
-  FROM v JOIN s USING ("column")
-),
-e AS (SELECT "column", lo, span, k, unnest(range(0, k)) AS bin FROM s)
-SELECT e."column", CAST(e.bin AS INTEGER) AS bin, e.lo + e.bin * e.span / e.k AS lower, e.lo + (e.bin + 1) * e.span / e.k AS upper,
-  CAST((SELECT count(*) FROM b WHERE b."column" = e."column" AND b.bin = e.bin) AS BIGINT) AS count
-FROM e
+e AS (
+  SELECT *, lo + bin * span / k AS lower, lo + (bin + 1) * span / k AS upper
+  FROM (SELECT "column", lo, span, k, unnest(range(0, k)) AS bin FROM s)
+)
+SELECT e."column", CAST(e.bin AS INTEGER) AS bin, e.lower, e.upper, count(v.value) AS count
+FROM e LEFT JOIN v ON v."column" = e."column" AND v.value >= e.lower AND (v.value < e.upper OR e.bin = e.k - 1)
+GROUP BY ALL
 """
 
 HISTOGRAM_BY_CLASS_SQL = f"""
@@ -174,16 +171,13 @@ s AS (
          CASE WHEN "column" = 'risk_score' THEN 11 ELSE 30 END AS k
   FROM v WHERE cardio IS NOT NULL GROUP BY "column", cardio
 ),
-b AS (
-  SELECT v."column", v.cardio, CASE WHEN s.span = 0 THEN 0
-                        WHEN CAST(floor((v.value - s.lo) * s.k / s.span) AS INTEGER) >= s.k THEN s.k - 1
-                        ELSE CAST(floor((v.value - s.lo) * s.k / s.span) AS INTEGER) END AS bin
-  FROM v JOIN s USING ("column", cardio)
-),
-e AS (SELECT "column", cardio, lo, span, k, unnest(range(0, k)) AS bin FROM s)
-SELECT e."column", e.cardio, CAST(e.bin AS INTEGER) AS bin, e.lo + e.bin * e.span / e.k AS lower, e.lo + (e.bin + 1) * e.span / e.k AS upper,
-  CAST((SELECT count(*) FROM b WHERE b."column" = e."column" AND b.cardio = e.cardio AND b.bin = e.bin) AS BIGINT) AS count
-FROM e
+e AS (
+  SELECT *, lo + bin * span / k AS lower, lo + (bin + 1) * span / k AS upper
+  FROM (SELECT "column", cardio, lo, span, k, unnest(range(0, k)) AS bin FROM s)
+)
+SELECT e."column", e.cardio, CAST(e.bin AS INTEGER) AS bin, e.lower, e.upper, count(v.value) AS count
+FROM e LEFT JOIN v ON v."column" = e."column" AND v.cardio = e.cardio AND v.value >= e.lower AND (v.value < e.upper OR e.bin = e.k - 1)
+GROUP BY ALL
 """
 
 DENSITY_CURVE_SQL = f"""
@@ -322,8 +316,8 @@ q AS (SELECT * FROM p WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND
 s AS (SELECT pair, min(x) AS xlo, max(x) - min(x) AS xspan, min(y) AS ylo, max(y) - min(y) AS yspan FROM q GROUP BY pair),
 b AS (
   SELECT q.pair, q.cardio,
-    CASE WHEN xspan = 0 THEN 0 WHEN CAST(floor((x - xlo) * 20 / xspan) AS INTEGER) >= 20 THEN 19 ELSE CAST(floor((x - xlo) * 20 / xspan) AS INTEGER) END AS x_bin,
-    CASE WHEN yspan = 0 THEN 0 WHEN CAST(floor((y - ylo) * 20 / yspan) AS INTEGER) >= 20 THEN 19 ELSE CAST(floor((y - ylo) * 20 / yspan) AS INTEGER) END AS y_bin
+    CASE WHEN xspan = 0 THEN 0 ELSE CAST(len([i FOR i IN range(1, 20) IF x >= xlo + i * xspan / 20]) AS INTEGER) END AS x_bin,
+    CASE WHEN yspan = 0 THEN 0 ELSE CAST(len([i FOR i IN range(1, 20) IF y >= ylo + i * yspan / 20]) AS INTEGER) END AS y_bin
   FROM q JOIN s USING (pair)
 )
 SELECT pair, x_bin, y_bin, CAST(cardio AS INTEGER) AS cardio, count(*) AS count FROM b GROUP BY ALL

@@ -17,10 +17,8 @@ from pyspark.sql import types as T
 from cardioframe.schema import REQUEST_FIELDS
 from cardioframe.sources.tables import read_table
 
-_CORRUPT = "_corrupt"
-_BODY_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in REQUEST_FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
-)
+_BODY_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in REQUEST_FIELDS])
+_FRAME_SCHEMA = T.StructType([T.StructField("body", T.ArrayType(_BODY_SCHEMA)), T.StructField("end", T.IntegerType())])
 
 
 def _last_token(payload: Column, field: str) -> Column:
@@ -41,10 +39,15 @@ def parse_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     The results are kept as columns so later expressions reference them
     instead of re-reading the text.
     """
-    body = F.from_json(F.col(payload), _BODY_SCHEMA, {
-        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
-    })
-    staged = df.withColumn("_body", body)
+    # The JSON reader stops after the first value. With a frame around the body, text that
+    # follows its closing brace breaks the frame or hides its end.
+    framed = F.from_json(
+        F.concat(F.lit('{"body":['), F.col(payload), F.lit('],"end":1}')), _FRAME_SCHEMA,
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    staged = df.withColumn("_framed", framed)
+    whole = F.col("_framed.end").isNotNull() & (F.size("_framed.body") == 1)
+    staged = staged.withColumn("_body", F.when(whole, F.get("_framed.body", F.lit(0)))).drop("_framed")
     # Only a fraction, an exponent, an overflow or a negative zero can be re-printed
     # differently from the body, so the body is scanned for a field's literal only
     # when its parsed text shows one of them.
@@ -54,7 +57,7 @@ def parse_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
         reprinted = (F.length(F.translate(txt, '.eE"', "")) < F.length(txt)) | (txt == "0")
         toks[f"_tok_{f}"] = F.when(reprinted, _last_token(F.col(payload), f))
     staged = staged.withColumns(toks)
-    malformed = F.col("_body").isNull() | F.col(f"_body.{_CORRUPT}").isNotNull()
+    malformed = F.col("_body").isNull()
     cols = {"malformed": malformed}
     for f in REQUEST_FIELDS:
         tok = F.col(f"_tok_{f}")
@@ -67,19 +70,6 @@ def parse_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     return staged.withColumns(cols).drop("_body", *[f"_tok_{f}" for f in REQUEST_FIELDS])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a scan over all cores when it has fewer partitions than cores.
-
-    A table stored as a few large row groups scans in few tasks; parsing is
-    CPU-bound, so a round-robin repartition pays off. A table of many files
-    already scans in parallel and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 REQUEST_COLUMNS = ["request_id", "site_id", "channel", "sent_at", "received_at", "malformed", *REQUEST_FIELDS]
 
 
@@ -93,7 +83,7 @@ def distinct_requests(log: DataFrame) -> DataFrame:
     """
     from cardioframe.operators.validation import num, with_numbers
 
-    parsed = with_numbers(parse_payload(spread(log)))
+    parsed = with_numbers(parse_payload(log))
     keep = ["site_id", "channel", "sent_at", "received_at", "malformed", *REQUEST_FIELDS, *[num(f) for f in REQUEST_FIELDS]]
     first = parsed.groupBy("request_id").agg(
         F.min_by(F.struct(*keep), F.col("received_at")).alias("r")

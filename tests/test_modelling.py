@@ -93,12 +93,20 @@ def test_load_or_prepare_rebuilds_unfinished_copy(spark, data_root):
     assert sorted(got.collect()) == sorted(again.collect())
 
 
-def test_trained_scoring_keeps_every_request(spark, data_root):
+def test_training_without_band_codes_uses_the_basic_inputs(spark, data_root):
+    rows = modelling.processed(spark, os.path.join(data_root, "sf0.001")).drop("bp_category_idx", "age_group_idx", "bmi_category_idx", "risk_score")
+    result = md.tune_model(rows, folds=2, reg_params=[0.01], elastic_nets=[0.0])
+    assert md.model_summary(result.model, spark).first()["input_count"] == 13
+
+
+def test_saved_model_scores_every_request(spark, data_root, tmp_path):
     from cardioframe.plans import requests as req_jobs
+    from cardioframe.streaming.requests import score_request_stream
 
     folder = os.path.join(data_root, "sf0.001")
-    out = modelling.score_requests_trained(spark, folder)
-    rows = out.collect()
+    metrics = modelling.train_and_evaluate(spark, folder, str(tmp_path)).first()
+    assert metrics["tn"] + metrics["fp"] + metrics["fn"] + metrics["tp"] > 0 and abs(metrics["recall"] - metrics["accuracy"]) < 1e-12
+    rows = modelling.score_requests_trained(spark, folder, f"{tmp_path}/model").collect()
     errors = {r["request_id"]: r["error_code"] for r in req_jobs.validate_api(spark, folder).collect()}
     assert sorted(r["request_id"] for r in rows) == sorted(errors)
     for r in rows:
@@ -108,3 +116,5 @@ def test_trained_scoring_keeps_every_request(spark, data_root):
             assert 0.0 <= p <= 1.0 and r["prediction"] == (1 if p > 0.5 else 0)
         else:
             assert r["probability"] is None
+    streamed = score_request_stream(spark, folder, str(tmp_path / "stream"), model_folder=f"{tmp_path}/model").collect()
+    assert {r.request_id: r.prediction for r in streamed} == {r.request_id: r.prediction for r in rows}

@@ -10,6 +10,15 @@ def test_unusual_bodies(spark):
     assert [(r.malformed, r.height) for r in rows] == [(False, "170.5"), (True, None), (True, None), (False, "170.50")]
 
 
+def test_text_around_a_body(spark):
+    bodies = [
+        '{"height":170} x', '{"height":170}{"height":1}', '{"height":170},{"height":1}', '{"height":170}]', '{"height":170}]}',
+        '[{"height":170}]', "null", "5", "", '{"height":170', None, ' {"height":170} ',
+    ]
+    rows = parse_payload(spark.createDataFrame([(b,) for b in bodies], "payload string")).select("malformed", "height").collect()
+    assert [(r.malformed, r.height) for r in rows] == [(True, None)] * 11 + [(False, "170")]
+
+
 def test_csv_columns_in_any_order(spark, tmp_path):
     path = tmp_path / "screenings.csv"
     path.write_text("gender,age,id,height,weight,ap_hi,ap_lo,cholesterol,gluc,smoke,alco,active,cardio\n2,18393,7,168,62.0,110,80,1,1,0,0,1,0\n")
