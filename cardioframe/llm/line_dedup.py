@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardioframe.llm.columns import bytes_of, strings, text_blocks, words_of
+from cardioframe.llm.columns import bytes_of, ranges, strings, text_blocks, words_of
 from cardioframe.llm.shingles import mixed, shared, shingle_hashes
 from cardioframe.llm.workspace import Workspace
 
@@ -23,6 +23,9 @@ CLASSES = 1 << 16
 #: Larger groups of lines with a common shingle are cut into blocks of about this many.
 BLOCK = 2048
 
+#: The pair of blocks of a group of lines that one comparison covers.
+CELL = ["token", "low", "high"]
+
 LINES = "doc_id long, text_hash long, number int, line long, size int, prefix array<int>"
 
 
@@ -93,29 +96,58 @@ def indexed_lines(docs: DataFrame, frequencies: np.ndarray, percent: int, least_
     return docs.select("doc_id", "text_hash", "text").mapInArrow(index, LINES)
 
 
-def later_matches(group: pa.Table, percent: int) -> pa.Table:
-    """Lines of one pair of blocks that are similar to an earlier one there.
+def matches_in_cells(cells: pa.Table, percent: int) -> pa.Table:
+    """Open lines that are similar to an earlier line of their cell.
 
-    Postings of the shingles count what a line shares with all others at once.
+    The lines of a cell adjoin, the earliest first. Postings of the shingles count what a
+    line shares with all others of its cell at once.
     """
-    hashes, offsets = shingle_hashes(group.column("text"))
-    size, block = np.diff(offsets), group.column("block").to_numpy()
-    time = np.empty(len(size), np.int64)
-    firsts = group.column("first").to_pylist()
-    time[sorted(range(len(size)), key=lambda i: tuple(-1 if v is None else v for v in firsts[i].values()))] = np.arange(len(size))
-    low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
-    owner = np.repeat(np.arange(len(size)), size)
-    order = np.argsort(hashes, kind="stable")
-    ordered, owner = hashes[order], owner[order]
+    hashes, offsets = shingle_hashes(cells.column("text"))
+    size, block = np.diff(offsets), cells.column("block").to_numpy()
+    undecided = cells.column("open").to_numpy()
+    keys = np.stack([cells.column(c).to_numpy() for c in CELL])
+    starts = np.flatnonzero(np.concatenate([[True], (np.diff(keys) != 0).any(axis=0)]))
     found = []
-    for x in np.flatnonzero(group.column("open").to_numpy(zero_copy_only=False)):
-        own = hashes[offsets[x] : offsets[x + 1]]
-        a, b = np.searchsorted(ordered, own), np.searchsorted(ordered, own, side="right")
-        both = np.bincount(np.concatenate([owner[i:j] for i, j in zip(a.tolist(), b.tolist(), strict=True)]), minlength=len(size))
-        similar = (100 * both >= percent * (size + size[x] - both)) & (time < time[x])
-        if (similar & ((low == high) | (block != block[x]))).any():
-            found.append(x)
-    return group.select(["line"]).take(pa.array(found, pa.int64()))
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(size)], strict=True):
+        wanted = np.flatnonzero(undecided[start:end]) + start
+        if not len(wanted):
+            continue
+        here = hashes[offsets[start] : offsets[end]]
+        order = np.argsort(here, kind="stable")
+        ordered, owner = here[order], np.repeat(np.arange(end - start), size[start:end])[order]
+        for x in wanted.tolist():
+            own = hashes[offsets[x] : offsets[x + 1]]
+            low = np.searchsorted(ordered, own)
+            both = np.bincount(owner[ranges(low, np.searchsorted(ordered, own, side="right") - low)], minlength=end - start)[: x - start]
+            similar = 100 * both >= percent * (size[start:x] + size[x] - both)
+            if keys[1, start] != keys[2, start]:
+                similar &= block[start:x] != block[x]
+            if similar.any():
+                found.append(x)
+    return cells.select(["line"]).take(pa.array(found, pa.int64()))
+
+
+def later_matches(cells: DataFrame, percent: int) -> DataFrame:
+    """Lines that are similar to an earlier one of the same pair of blocks."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = np.stack([batch.column(c).to_numpy() for c in CELL])
+            # The last cell may go on in the next batch.
+            last = int(np.flatnonzero((keys != keys[:, -1:]).any(axis=0)).max(initial=-1)) + 1
+            if waiting and (last or [waiting[-1].column(c)[-1].as_py() for c in CELL] != keys[:, -1].tolist()):
+                yield from matches_in_cells(pa.Table.from_batches([*waiting, batch.slice(0, last)]), percent).to_batches()
+                waiting = []
+            elif last:
+                yield from matches_in_cells(pa.Table.from_batches([batch.slice(0, last)]), percent).to_batches()
+            waiting.append(batch.slice(last))
+        if waiting:
+            yield from matches_in_cells(pa.Table.from_batches(waiting), percent).to_batches()
+
+    return cells.repartition(*CELL).sortWithinPartitions(*CELL, "first").drop("first").mapInArrow(compare, "line long")
 
 
 def repeated_lines(docs: DataFrame, percent: int, least_words: int) -> DataFrame:
@@ -130,11 +162,16 @@ def repeated_lines(docs: DataFrame, percent: int, least_words: int) -> DataFrame
     tokens = distinct.select("line", F.posexplode("prefix").alias("at", "token"))
     common = tokens.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("token"))).where("n > 1")
     members = stored(common.join(distinct.select("line", "first", "size"), "line"), "members")
+    # Further copies of a line go in any case. From here on, a line is its first copy, which ``members`` names.
+    copies = lines.join(distinct.select("line", "first"), "line").where(~place.eqNullSafe(F.col("first")))
+    copies = stored(copies.select("doc_id", "number", "text_hash"), "copies")
+    work.drop("lines", "distinct")
+    firsts = members.select("line", "first").distinct()
     earliest = members.groupBy("token").agg(F.min(F.struct("first", "line", "size", "at")).alias("earliest"))
     members = members.join(earliest, "token")
 
     # The words of the lines that may have a match.
-    wanted = members.select("line", "first").distinct().groupBy("first.doc_id", "first.text_hash").agg(
+    wanted = firsts.groupBy("first.doc_id", "first.text_hash").agg(
         F.collect_list(F.struct("line", "first.number")).alias("wanted")
     )
     same = wanted["doc_id"].eqNullSafe(docs["doc_id"]) & (wanted["text_hash"] == docs["text_hash"])
@@ -175,13 +212,11 @@ def repeated_lines(docs: DataFrame, percent: int, least_words: int) -> DataFrame
     cells = dealt.join(texts, "line").select(
         "token", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "line", "first", "open", "text"
     )
-    more = cells.groupBy("token", "low", "high").applyInArrow(lambda group: later_matches(group, percent), "line long")
-    matched = matched.unionByName(stored(more.distinct(), "further-matches")).withColumn("matched", F.lit(True))
+    matched = matched.unionByName(stored(later_matches(cells, percent).distinct(), "further-matches"))
 
-    judged = lines.join(distinct.select("line", "first").join(matched, "line", "left"), "line")
-    again = F.col("matched").isNotNull() | ~place.eqNullSafe(F.col("first"))
-    gone = stored(judged.where(again).groupBy("doc_id", "text_hash").agg(F.collect_set("number").alias("numbers")), "removed")
-    work.drop("lines", "distinct", "members", "texts", "first-matches", "further-matches")
+    gone = copies.unionByName(firsts.join(matched, "line", "left_semi").select("first.*"))
+    gone = stored(gone.groupBy("doc_id", "text_hash").agg(F.collect_set("number").alias("numbers")), "removed")
+    work.drop("copies", "members", "texts", "first-matches", "further-matches")
     return gone
 
 
