@@ -47,16 +47,22 @@ def strings(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType | None = No
     return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)])
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words between ASCII white space: their bytes without the white space, the offsets of
-    the words in them, and for each text the number of words before it (n + 1 counts)."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words between ASCII white space: which bytes are in words, where words start, and for
+    each text the number of words before it (n + 1 counts)."""
     solid = ~_SPACE[data]
     first = solid.copy()
     first[1:] &= ~solid[:-1]
     inside = offsets[:-1][offsets[:-1] < len(data)]
     first[inside] = solid[inside]
     starts = np.flatnonzero(first)
-    before = np.searchsorted(starts, offsets)
+    return solid, starts, np.searchsorted(starts, offsets)
+
+
+def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words between ASCII white space: their bytes without the white space, the offsets of
+    the words in them, and for each text the number of words before it (n + 1 counts)."""
+    solid, starts, before = word_bounds(data, offsets)
     packed = data[solid]
     places = np.cumsum(solid, dtype=np.int64)[starts] - 1 if len(starts) else np.zeros(0, np.int64)
     return packed, np.append(places, len(packed)), before

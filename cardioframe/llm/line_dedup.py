@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardioframe.llm.columns import bytes_of, ranges, strings, text_blocks, words_of
+from cardioframe.llm.columns import bytes_of, ranges, strings, text_blocks, word_bounds
 from cardioframe.llm.shingles import mixed, shared, shingle_hashes
 from cardioframe.llm.workspace import Workspace
 
@@ -43,7 +43,7 @@ def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def line_shingles(texts: pa.Array, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For lines of at least ``least_words`` words: their text, number, and sets of shingles with offsets."""
     lines, of, number = split_lines(texts)
-    _, _, before = words_of(*bytes_of(lines))
+    _, _, before = word_bounds(*bytes_of(lines))
     long_enough = np.flatnonzero(np.diff(before) >= least_words)
     hashes, offsets = shingle_hashes(lines.take(pa.array(long_enough)))
     return of[long_enough], number[long_enough], hashes, offsets
@@ -69,6 +69,7 @@ def shingle_frequencies(docs: DataFrame, least_words: int) -> np.ndarray:
 
 def indexed_lines(docs: DataFrame, frequencies: np.ndarray, percent: int, least_words: int) -> DataFrame:
     """Each line with a hash of its set, the set's size and its rarest shingles, of which similar lines share one."""
+    rarity = np.unique(frequencies, return_inverse=True)[1]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,7 +78,8 @@ def indexed_lines(docs: DataFrame, frequencies: np.ndarray, percent: int, least_
                 of, number, hashes, offsets = line_shingles(texts, least_words)
                 size = np.diff(offsets)
                 line = np.repeat(np.arange(len(size)), size)
-                order = np.lexsort((hashes, frequencies[(hashes % np.uint64(CLASSES)).astype(np.int64)], line))
+                # Of equally rare shingles the smaller hash stays first.
+                order = np.argsort(line * CLASSES + rarity[(hashes % np.uint64(CLASSES)).astype(np.int64)], kind="stable")
                 prefix = size - -(-percent * size // 100) + 1
                 first = np.arange(len(hashes)) - np.repeat(offsets[:-1], size) < np.repeat(prefix, size)
                 token = (hashes[order][first] >> np.uint64(32)).astype(np.uint32).view(np.int32)
@@ -166,9 +168,16 @@ def repeated_lines(docs: DataFrame, percent: int, least_words: int) -> DataFrame
     copies = lines.join(distinct.select("line", "first"), "line").where(~place.eqNullSafe(F.col("first")))
     copies = stored(copies.select("doc_id", "number", "text_hash"), "copies")
     work.drop("lines", "distinct")
+    # A passage that several lines share gives many shingles with the same lines; one of those shingles will do.
+    key = F.xxhash64("line")
+    groups = members.groupBy("token").agg(
+        F.min(F.struct("first", "line", "size", "at")).alias("earliest"), F.count(F.lit(1)).alias("n"),
+        F.sum(F.shiftright(key, 32)).alias("high"), F.sum(key.bitwiseAND(0xFFFFFFFF)).alias("low"),
+    )
+    groups = groups.groupBy("n", "high", "low", "earliest.line").agg(F.min(F.struct("token", "earliest")).alias("kept")).select("kept.*")
+    members = stored(members.join(groups, "token"), "groups")
+    work.drop("members")
     firsts = members.select("line", "first").distinct()
-    earliest = members.groupBy("token").agg(F.min(F.struct("first", "line", "size", "at")).alias("earliest"))
-    members = members.join(earliest, "token")
 
     # The words of the lines that may have a match.
     wanted = firsts.groupBy("first.doc_id", "first.text_hash").agg(
@@ -216,7 +225,7 @@ def repeated_lines(docs: DataFrame, percent: int, least_words: int) -> DataFrame
 
     gone = copies.unionByName(firsts.join(matched, "line", "left_semi").select("first.*"))
     gone = stored(gone.groupBy("doc_id", "text_hash").agg(F.collect_set("number").alias("numbers")), "removed")
-    work.drop("copies", "members", "texts", "first-matches", "further-matches")
+    work.drop("copies", "groups", "texts", "first-matches", "further-matches")
     return gone
 
 

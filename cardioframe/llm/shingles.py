@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from cardioframe.llm.columns import bytes_of, ranges, words_of
+from cardioframe.llm.columns import bytes_of, ranges, word_bounds
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -16,17 +17,38 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _byte_values() -> np.ndarray:
+    """A number for each byte: one for both cases of a letter, 0 for white space."""
+    values = mixed(np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64) + np.uint64(1))
+    values[[9, 10, 11, 12, 13, 32]] = 0
+    return values
+
+
+_BYTES = _byte_values()
+
+
+@lru_cache(maxsize=1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of an odd number modulo 2^64, and those of its inverse."""
+    base = 0x9E3779B97F4A7C15
+    factors = np.ones((2, n), np.uint64)
+    factors[0, 1:], factors[1, 1:] = base, pow(base, -1, 1 << 64)
+    return np.cumprod(factors[0]), np.cumprod(factors[1])
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word, A-Z taken as a-z, and for each text the number of words before it."""
-    data, offsets = bytes_of(pc.ascii_lower(texts))
-    packed, bounds, before = words_of(data, offsets)
-    size = np.diff(bounds)
-    if not len(size):
+    """A hash of each word, A-Z taken as a-z, and for each text the number of words before it.
+
+    It is the polynomial of the word's bytes, whatever its place; white space adds nothing.
+    """
+    data, offsets = bytes_of(texts)
+    _, starts, before = word_bounds(data, offsets)
+    if not len(starts):
         return np.zeros(0, np.uint64), before
-    weights = mixed(np.arange(1, int(size.max()) + 1, dtype=np.uint64)) | np.uint64(1)
-    weighted = weights[np.arange(len(packed)) - np.repeat(bounds[:-1], size)]
-    weighted *= packed.astype(np.uint64) + np.uint64(1)
-    return mixed(np.add.reduceat(weighted, bounds[:-1]) + size.astype(np.uint64)), before
+    powers, inverse = _powers(1 << (len(data) - 1).bit_length())
+    weighted = _BYTES[data]
+    weighted *= powers[: len(data)]
+    return mixed(np.add.reduceat(weighted, starts) * inverse[starts]), before
 
 
 def shingle_hashes(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -37,14 +59,14 @@ def shingle_hashes(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndar
     words, before = word_hashes(texts)
     count = np.diff(before)
     starts = np.where(count > 0, np.maximum(count - width + 1, 1), 0)
-    at = ranges(before[:-1], starts)
-    end = np.repeat(before[1:], starts)
-    total = np.zeros(len(at), np.uint64)
-    salts = mixed(np.arange(1, width + 1, dtype=np.uint64))
-    for k in range(width):
-        word = words[np.minimum(at + k, max(len(words) - 1, 0))]
-        total += np.where(at + k < end, mixed(word + salts[k]), np.uint64(0))
-    hashes = mixed(total)
+    factors = mixed(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
+    total = words * factors[0]
+    for k in range(1, min(width, len(words))):
+        total[:-k] += words[k:] * factors[k]
+    short = (count > 0) & (count < width)
+    for first, end in zip(before[:-1][short].tolist(), before[1:][short].tolist(), strict=True):
+        total[first] = (words[first:end] * factors[: end - first]).sum()
+    hashes = mixed(total[ranges(before[:-1], starts)])
     offsets = np.concatenate([[0], np.cumsum(starts)])
     for a, b in zip(offsets.tolist(), offsets[1:].tolist(), strict=False):
         hashes[a:b].sort()
