@@ -180,12 +180,14 @@ def repeated_lines(docs: DataFrame, percent: int, least_words: int) -> DataFrame
     firsts = members.select("line", "first").distinct()
 
     # The words of the lines that may have a match.
-    wanted = firsts.groupBy("first.doc_id", "first.text_hash").agg(
+    wanted = firsts.groupBy(F.xxhash64("first.doc_id", "first.text_hash").alias("key")).agg(
         F.collect_list(F.struct("line", "first.number")).alias("wanted")
     )
-    same = wanted["doc_id"].eqNullSafe(docs["doc_id"]) & (wanted["text_hash"] == docs["text_hash"])
-    texts = docs.join(wanted, same).select(F.split("text", "\n").alias("parts"), "wanted").select("parts", F.explode("wanted").alias("w"))
-    texts = stored(texts.select("w.line", F.get("parts", F.col("w.number")).alias("text")).dropDuplicates(["line"]), "texts")
+    parts = docs.select(F.xxhash64("doc_id", "text_hash").alias("key"), F.split("text", "\n").alias("parts"))
+    texts = parts.join(wanted, "key").select("key", "parts", F.explode("wanted").alias("w"))
+    # Repeated rows of a document are in one partition already, so no line travels again.
+    texts = texts.select("key", "w.line", F.get("parts", F.col("w.number")).alias("text")).dropDuplicates(["key", "line"])
+    texts = stored(texts.drop("key"), "texts")
 
     # First each line meets the earliest one with a common shingle. What follows that shingle in both bounds what they can share.
     rest = F.least(F.col("size") - F.col("at"), F.col("earliest.size") - F.col("earliest.at"))
@@ -214,8 +216,12 @@ def repeated_lines(docs: DataFrame, percent: int, least_words: int) -> DataFrame
         "open", F.col("matched").isNull() & (F.col("line") != F.col("earliest.line"))
     )
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    open_groups = left.where("open and n > 2").select("token", blocks.alias("blocks")).distinct()
-    dealt = left.join(open_groups, "token").withColumn("block", F.pmod(F.xxhash64("line"), "blocks").cast("int")).withColumn(
+    open_groups = left.where("open and n > 2").groupBy("token").agg(
+        F.max("first").alias("last"), F.min("size").alias("least"), F.max("size").alias("most"), F.first(blocks).alias("blocks")
+    )
+    # Lines after the last open one, and those much shorter or longer than all open ones, match none of them.
+    useful = (F.col("first") <= F.col("last")) & (100 * F.col("size") >= percent * F.col("least")) & (percent * F.col("size") <= 100 * F.col("most"))
+    dealt = left.join(open_groups, "token").where(useful).withColumn("block", F.pmod(F.xxhash64("line"), "blocks").cast("int")).withColumn(
         "with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
     cells = dealt.join(texts, "line").select(
