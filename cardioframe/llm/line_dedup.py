@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardioframe.llm.columns import bytes_of, ranges, strings, text_blocks, word_bounds
-from cardioframe.llm.shingles import mixed, shared, shingle_hashes
+from cardioframe.llm.shingles import WIDTH, mixed, shared, shingle_hashes
 from cardioframe.llm.workspace import Workspace
 
 #: Shingle frequencies are counted in this many classes by hash; the order they give need only be the same everywhere.
@@ -40,23 +40,24 @@ def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return lines, of, np.arange(len(of)) - first[of]
 
 
-def line_shingles(texts: pa.Array, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For lines of at least ``least_words`` words: their text, number, and sets of shingles with offsets."""
+def line_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For lines with words: their text, number, count of words, and sets of shingles with offsets."""
     lines, of, number = split_lines(texts)
     _, _, before = word_bounds(*bytes_of(lines))
-    long_enough = np.flatnonzero(np.diff(before) >= least_words)
-    hashes, offsets = shingle_hashes(lines.take(pa.array(long_enough)))
-    return of[long_enough], number[long_enough], hashes, offsets
+    words = np.diff(before)
+    full = np.flatnonzero(words)
+    hashes, offsets = shingle_hashes(lines.take(pa.array(full)))
+    return of[full], number[full], words[full], hashes, offsets
 
 
-def shingle_frequencies(docs: DataFrame, least_words: int) -> np.ndarray:
+def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     """How many lines have a shingle of each class."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES, np.int64)
         for batch in batches:
             for texts in text_blocks(batch.column("text")):
-                total += np.bincount((line_shingles(texts, least_words)[2] % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
+                total += np.bincount((line_shingles(texts)[3] % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["class", "n"])
 
@@ -67,20 +68,23 @@ def shingle_frequencies(docs: DataFrame, least_words: int) -> np.ndarray:
     return total
 
 
-def indexed_lines(docs: DataFrame, frequencies: np.ndarray, percent: int, least_words: int) -> DataFrame:
-    """Each line with a hash of its set, the set's size and its rarest shingles, of which similar lines share one."""
+def indexed_lines(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFrame:
+    """Each line with a hash of its set, the set's size and its rarest shingles, of which similar lines share one.
+
+    A line shorter than a shingle is only similar to its copies, which the hash of the set tells, and gets no shingles.
+    """
     rarity = np.unique(frequencies, return_inverse=True)[1]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for texts in text_blocks(batch.column("text")):
-                of, number, hashes, offsets = line_shingles(texts, least_words)
+                of, number, words, hashes, offsets = line_shingles(texts)
                 size = np.diff(offsets)
                 line = np.repeat(np.arange(len(size)), size)
                 # Of equally rare shingles the smaller hash stays first.
                 order = np.argsort(line * CLASSES + rarity[(hashes % np.uint64(CLASSES)).astype(np.int64)], kind="stable")
-                prefix = size - -(-percent * size // 100) + 1
+                prefix = np.where(words < WIDTH, 0, size - -(-percent * size // 100) + 1)
                 first = np.arange(len(hashes)) - np.repeat(offsets[:-1], size) < np.repeat(prefix, size)
                 token = (hashes[order][first] >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 key = np.add.reduceat(mixed(hashes), offsets[:-1]) if len(size) else np.zeros(0, np.uint64)
@@ -152,12 +156,12 @@ def later_matches(cells: DataFrame, percent: int) -> DataFrame:
     return cells.repartition(*CELL).sortWithinPartitions(*CELL, "first").drop("first").mapInArrow(compare, "line long")
 
 
-def repeated_lines(docs: DataFrame, percent: int, least_words: int) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
     """Numbers of the lines to remove from each text: doc_id, text_hash, numbers. ``docs`` has these and text."""
     work = Workspace(docs.sparkSession, "line-dedup")
     stored = work.stored
 
-    lines = stored(indexed_lines(docs, shingle_frequencies(docs, least_words), percent, least_words), "lines")
+    lines = stored(indexed_lines(docs, shingle_frequencies(docs), percent), "lines")
     place = F.struct("doc_id", "number", "text_hash")
     distinct = stored(lines.groupBy("line").agg(F.min(place).alias("first"), F.first("prefix").alias("prefix"), F.first("size").alias("size")), "distinct")
     # Nearly all shingles occur in one line only, so nothing but their hash and the line travels.
@@ -250,19 +254,19 @@ def without_lines(text: Column, numbers: Column) -> Column:
 
 
 def deduplicate_lines(
-    docs: DataFrame, percent: int = 75, least_words: int = 5, id_column: str = "doc_id", text_column: str = "text", removed_column: str | None = None
+    docs: DataFrame, percent: int = 75, id_column: str = "doc_id", text_column: str = "text", removed_column: str | None = None
 ) -> DataFrame:
     """``docs`` without the lines that match an earlier line of the corpus.
 
     Lines match if their sets of five-word shingles share at least ``percent`` of their
     union; case and white space don't count. Earlier means a smaller document id, then a
-    smaller line number; documents without an id come first. Lines of fewer than
-    ``least_words`` words stay. All rows and columns stay, also of texts that lose every
-    line. ``removed_column`` adds the numbers of the removed lines.
+    smaller line number; documents without an id come first. A line of fewer than five words
+    matches if it has the same words. Lines without words stay. All rows and columns stay,
+    also of texts that lose every line. ``removed_column`` adds the numbers of the removed lines.
     """
     text = F.coalesce(docs[text_column].cast("string"), F.lit(""))
     keyed = docs.select(docs[id_column].cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    gone = repeated_lines(keyed, percent, least_words)
+    gone = repeated_lines(keyed, percent)
     same = docs[id_column].cast("long").eqNullSafe(gone["doc_id"]) & (F.xxhash64(text) == gone["text_hash"])
     columns = [without_lines(docs[c].cast("string"), gone["numbers"]).alias(c) if c == text_column else docs[c] for c in docs.columns]
     if removed_column:

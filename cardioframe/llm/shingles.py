@@ -9,6 +9,9 @@ import pyarrow as pa
 
 from cardioframe.llm.columns import bytes_of, ranges, word_bounds
 
+#: Words in a shingle.
+WIDTH = 5
+
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spreads the bits of unsigned 64-bit numbers; different numbers stay different."""
@@ -51,7 +54,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mixed(np.add.reduceat(weighted, starts) * inverse[starts]), before
 
 
-def shingle_hashes(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
+def shingle_hashes(texts: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text in ascending order, and the n + 1 offsets of the texts in them.
 
     A text of fewer words than ``width`` has one shingle, its whole sequence; one without words has none.

@@ -122,8 +122,8 @@ def test_line_removal(docs, texts):
     for i, text in enumerate(texts):
         gone[i] = []
         for n, line in enumerate((text or "").split("\n")):
-            if len(line.split()) >= 5:
-                own = shingles(line)
+            own = shingles(line)
+            if own:
                 if any(100 * len(own & s) >= 75 * len(own | s) for s in seen):
                     gone[i].append(n)
                 seen.append(own)
@@ -131,6 +131,12 @@ def test_line_removal(docs, texts):
     assert {r.doc_id: sorted(r.removed) for r in rows} == gone and {r.spans for r in rows} == {"kept"}
 
 
+def test_copies_of_short_lines_go(spark):
+    rows = [(1, "Read more\n\nRead more now\nOk"), (2, "read  MORE\n\nok\nRead less"), (3, "more Read\nOk")]
+    cut = line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in cut.collect()} == {1: "Read more\n\nRead more now\nOk", 2: "\nRead less", 3: "more Read"}
+
+
 def test_passage_removal(docs, texts):
     raw, size = [(t or "").encode() for t in texts], 400
     count = Counter(t[i : i + size] for t in raw for i in range(len(t) - size + 1))
