@@ -54,7 +54,11 @@ def passes_mod97(code: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """How one kind of personal data is found; ``hint`` is a cheap test that every text with a match passes."""
+    """How one kind of personal data is found; ``hint`` is a cheap test that every text with a match passes.
+
+    With ``head``, the pattern takes only that many characters and looks ahead for the whole
+    in its first group, so a later match may begin inside one that fails its test.
+    """
 
     name: str
     hint: str
@@ -63,6 +67,17 @@ class Kind:
     score: float
     context: str
     always: bool = True
+    head: int = 0
+
+
+#: Country codes that account numbers (IBAN) begin with, by the length they prescribe.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD TG",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in ACCOUNT_LENGTHS.items())
 
 
 # Each pattern starts only where its first run of characters does, or where the last match
@@ -90,8 +105,8 @@ KINDS = [
     ),
     Kind(
         "iban", "[A-Z]{2}[0-9]{2}",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
-        lambda found: passes_mod97(F.translate(found, " ", "")), 0.8, "iban|account|bank|konto|cuenta|compte", always=False,
+        rf"(?<![A-Za-z0-9])(?=((?:{_ACCOUNT})(?![A-Za-z0-9])))[A-Z]{{2}}[0-9]{{2}}",
+        lambda found: passes_mod97(F.translate(found, " ", "")), 0.8, "iban|account|bank|konto|cuenta|compte", always=False, head=4,
     ),
     Kind(
         "ssn", "[0-9]-[0-9]{2}-[0-9]",
@@ -112,10 +127,14 @@ def _spans_of_kind(text: Column, rank: int, kind: Kind) -> Column:
 
     def located(both: Column) -> Column:
         found, gaps = both["found"], both["gaps"]
-        steps = F.transform(found, lambda hit, i: (F.length(hit) + F.length(gaps[i])).cast("bigint"))
-
-        def span(end: Column, i: Column) -> Column:
-            near = F.concat(F.right(gaps[i], F.lit(NEARBY)), F.lit(" | "), F.left(gaps[i + 1], F.lit(NEARBY)))
+        taken = (lambda hit: F.lit(kind.head)) if kind.head else F.length
+        steps = F.transform(found, lambda hit, i: (taken(hit) + F.length(gaps[i])).cast("bigint"))
+
+        def span(matched: Column, i: Column) -> Column:
+            ahead = F.length(found[i]) - taken(found[i])
+            end = matched + ahead
+            after = F.substr(gaps[i + 1], ahead + 1, F.lit(NEARBY)) if kind.head else F.left(gaps[i + 1], F.lit(NEARBY))
+            near = F.concat(F.right(gaps[i], F.lit(NEARBY)), F.lit(" | "), after)
             helps = F.when(near.rlike(rf"(?i)\b(?:{kind.context})\b"), CONTEXT_WEIGHT).otherwise(0.0)
             doubts = F.when(near.rlike(DOUBT), CONTEXT_WEIGHT).otherwise(0.0)
             return F.struct(
@@ -129,7 +148,7 @@ def _spans_of_kind(text: Column, rank: int, kind: Kind) -> Column:
         spans = F.filter(F.transform(_running_total(steps), span), counts)
         return F.transform(spans, lambda s: F.struct(*[s[c].alias(c) for c in ("start", "rank", "end", "kind", "score")]))
 
-    both = F.struct(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("found"), F.split(text, kind.pattern, -1).alias("gaps"))
+    both = F.struct(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(int(kind.head > 0))).alias("found"), F.split(text, kind.pattern, -1).alias("gaps"))
     return F.when(text.rlike(kind.hint), _let(both, located)).otherwise(F.array().cast(_SPAN))
 
 
@@ -137,7 +156,8 @@ def personal_spans(text: Column) -> Column:
     """All spans of personal data in a text, by start and then in the order of KINDS.
 
     Each has start and end (code points, end exclusive), kind and score. Matches of one
-    kind never overlap, those of different kinds may. A NULL text has none.
+    kind never overlap, except account numbers that both pass their test; those of different
+    kinds may. A NULL text has none.
     """
     text = F.coalesce(text.cast("string"), F.lit(""))
     found = F.array_sort(F.flatten(F.array(*[_spans_of_kind(text, rank, kind) for rank, kind in enumerate(KINDS)])))

@@ -91,6 +91,16 @@ def test_personal_data(spark):
     assert masked[1] == "é write [EMAIL], [IP] or 10.0.0.256, card [CARD] and 4111111111111112, [PHONE]." and masked[2] is None
 
 
+def test_account_numbers_before_other_capitals(spark):
+    # Published sample numbers in made-up sentences.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"
+    texts = [f"IBAN {german} BIC COBADEFFXXX", f"{german} {british} 12", f"ROOM CH12 IBAN {german}", f"é {british}, {german[:-1]}1 A"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "iban"] for r in pii.find_personal_data(df).collect()}
+    assert found == {0: [german], 1: [german, british], 2: [german], 3: [british]}
+    assert pii.mask_personal_data(df).where("doc_id = 0").first().text == "IBAN [IBAN] BIC COBADEFFXXX"
+
+
 def test_quality_measures(docs, texts):
     for r in quality.judge(docs).collect():
         text = texts[r.doc_id] or ""
