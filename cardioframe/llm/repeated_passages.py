@@ -9,11 +9,12 @@ far each occurrence agrees with another one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardioframe.llm.columns import bytes_of, text_blocks
@@ -23,6 +24,8 @@ from cardioframe.llm.workspace import Workspace
 
 #: Bytes of an anchor's gram, a power of two below the window.
 GRAM = 128
+#: Most places with different surroundings that one comparison sorts in memory.
+GROUP = 4096
 
 ANCHORS = "text_key long, doc_id long, at long, gram long, context long, before int, after int"
 CONTEXTS = "gram long, context long, copies long, left binary, right binary"
@@ -149,8 +152,9 @@ def extents(lefts: list[bytes], rights: list[bytes], window: int) -> list[tuple[
     return [(a, b) for a, b in found]
 
 
-def compare_contexts(contexts: DataFrame, window: int) -> DataFrame:
-    """The extents of all places, found among those with the same gram."""
+def compare_contexts(contexts: DataFrame, window: int, *keys: str) -> DataFrame:
+    """The extents of all places, found among those with the same gram and ``keys``."""
+    keys = ("gram", *keys)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("gram", pa.int64()), ("context", pa.int64()), ("before", pa.int32()), ("after", pa.int32())])
@@ -164,18 +168,58 @@ def compare_contexts(contexts: DataFrame, window: int) -> DataFrame:
             ]
 
         group: dict[int, dict] = {}
-        gram = None
+        key = None
         for batch in batches:
             out = []
             for row in batch.to_pylist():
-                if row["gram"] != gram:
+                if (own := [row[k] for k in keys]) != key:
                     out += solved(group)
-                    gram, group = row["gram"], {}
+                    key, group = own, {}
                 group[row["context"]] = row
             yield pa.RecordBatch.from_pylist(out, schema)
         yield pa.RecordBatch.from_pylist(solved(group), schema)
 
-    return contexts.repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, EXTENTS)
+    return contexts.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, EXTENTS)
+
+
+def compare_large_groups(contexts: DataFrame, window: int, work: Workspace) -> DataFrame:
+    """The extents of places whose gram has more surroundings than one comparison takes.
+
+    The windows around a place are told apart by how many bytes of them lie before it. Those
+    with ``low`` to ``high`` bytes share a core, and two places can only have one of them in
+    common if their cores are equal. So each group is split by halves of that range and by
+    core until it is small enough to sort, or all its places agree in the whole range.
+    """
+    size = F.lit(window)
+    found, step = [], 0
+    ranged = contexts.withColumn("low", F.lit(0)).withColumn("high", F.lit(window - GRAM))
+    while True:
+        middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
+        halves = F.array(F.struct(F.col("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high")))
+        ranged = ranged.withColumn("half", F.explode(halves)).select("gram", "context", "copies", "left", "right", "half.*")
+
+        def around(before: str, after: str) -> Column:
+            return F.xxhash64(F.substring("left", F.lit(1), F.col(before)), F.substring("right", F.lit(1), size - F.col(after)))
+
+        # A place too close to an end of its text has no window of the range.
+        whole = (F.length("left") >= F.col("low")) & (F.length("right") >= size - F.col("high")) & (F.length("left") + F.length("right") >= size)
+        ranged = ranged.where(whole).withColumn("core", around("low", "high")).withColumn("span", around("high", "low"))
+        ranged = work.stored(ranged, f"ranges-{step}")
+        keys = ["gram", "low", "high", "core"]
+        groups = ranged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), (F.min("span") == F.max("span")).alias("equal")).where("n > 1")
+        grouped = work.stored(ranged.join(groups, keys), f"groups-{step}")
+        work.drop(f"ranges-{step}", f"groups-{step - 1}")
+
+        equal = grouped.where("equal").select(
+            "gram", "context", F.least(F.length("left"), F.col("high")).alias("before"), F.least(F.length("right"), size - F.col("low")).alias("after")
+        )
+        sorted_out = compare_contexts(grouped.where(~F.col("equal") & (F.col("n") <= GROUP)).select("gram", "context", "copies", "left", "right", "low", "core"), window, "low", "core")
+        found.append(work.stored(equal.unionByName(sorted_out), f"extents-{step}"))
+        ranged = grouped.where(~F.col("equal") & (F.col("n") > GROUP)).drop("core", "span", "n", "equal")
+        if ranged.isEmpty():
+            work.drop(f"groups-{step}")
+            return reduce(DataFrame.unionByName, found).groupBy("gram", "context").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+        step += 1
 
 
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
@@ -193,16 +237,23 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     # Equal surroundings: every window around the anchor is repeated.
     whole = contexts.where((F.col("copies") > 1) & (F.col("before") + F.col("after") >= window)).select("gram", "context", "before", "after")
     # Equal grams in different surroundings: the texts must be compared.
-    several = contexts.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    several = work.stored(contexts.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "several")
     place = F.struct("gram", "context", "copies", "before", "after", "sample.at")
-    places = contexts.join(several, "gram").groupBy("sample.text_key", "sample.doc_id").agg(F.collect_list(place).alias("places"))
-    same = (places["text_key"] == docs["text_key"]) & places["doc_id"].eqNullSafe(docs["doc_id"])
-    partly = compare_contexts(cut_contexts(docs.join(places, same).select("text", "places")), window)
+
+    def surroundings(grams: DataFrame) -> DataFrame:
+        places = contexts.join(grams.select("gram"), "gram").groupBy("sample.text_key", "sample.doc_id").agg(F.collect_list(place).alias("places"))
+        same = (places["text_key"] == docs["text_key"]) & places["doc_id"].eqNullSafe(docs["doc_id"])
+        return cut_contexts(docs.join(places, same).select("text", "places"))
+
+    partly = compare_contexts(surroundings(several.where(F.col("n") <= GROUP)), window)
+    large = several.where(F.col("n") > GROUP)
+    if not large.isEmpty():
+        partly = partly.unionByName(compare_large_groups(surroundings(large), window, work))
 
     reach = whole.unionByName(partly).select("gram", "context", F.col("before").alias("back"), F.col("after").alias("on"))
     spans = found.join(reach, ["gram", "context"]).select("text_key", "doc_id", (F.col("at") - F.col("back")).alias("start"), (F.col("at") + F.col("on")).alias("end"))
     spans = work.stored(spans.distinct().groupBy("text_key", "doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")), "spans")
-    work.drop("anchors", "contexts")
+    work.drop("anchors", "contexts", "several")
     return spans
 
 

@@ -156,6 +156,24 @@ def test_passage_removal(docs, texts):
         assert bytes(r.kept) == bytes(b for k, b in enumerate(text) if k not in cut)
 
 
+def test_passages_with_many_surroundings(spark, monkeypatch):
+    # Made-up texts around one passage; some also share what comes before or after it.
+    draw = random.Random(11)
+
+    def made(n):
+        return "".join(draw.choices("abcdefgh", k=n))
+
+    passage, heads, tails = made(450), [made(150) for _ in range(3)], [made(150) for _ in range(3)]
+    texts = [made(draw.randint(0, 300)) + draw.choice([*heads, ""]) + passage[draw.choice([0, 0, 90]) :] + draw.choice([*tails, ""]) + made(draw.randint(0, 300)) for _ in range(60)]
+    monkeypatch.setattr(repeated_passages, "GROUP", 8)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    count = Counter(t[i : i + 400] for t in texts for i in range(len(t) - 399))
+    for r in repeated_passages.remove_repeated_passages(docs, 400).collect():
+        text = texts[r.doc_id]
+        cut = {k for i in range(len(text) - 399) if count[text[i : i + 400]] > 1 for k in range(i, i + 400)}
+        assert bytes(r.kept).decode() == "".join(c for k, c in enumerate(text) if k not in cut)
+
+
 def test_deep_shallow_order():
     draw = random.Random(3)
     stem = bytes(draw.choices(b"ab", k=90))
