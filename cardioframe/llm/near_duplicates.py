@@ -25,8 +25,8 @@ PERMUTATIONS_PER_BAND = 2
 #: Larger buckets are cut into blocks of about this many members, and each pair of blocks is a group of its own.
 BLOCK = 2048
 #: Least part of the signature values that two documents must share to be compared in full. The
-#: share's standard deviation is under 0.04, so a similarity of 0.75 falls short once in 5,000 cases.
-LEAST_AGREEMENT = 0.61
+#: share's standard deviation is under 0.04, so a similarity of 0.75 falls short less often than the bands miss it.
+LEAST_AGREEMENT = 0.55
 
 SIGNED = "doc_id long, text_hash long, n_shingles long, node binary, bands array<long>"
 

@@ -1,5 +1,6 @@
 """Text operators against plain versions on small made-up rows, odd ones included."""
 
+import math
 import random
 import re
 import zlib
@@ -127,6 +128,12 @@ def test_near_duplicate_groups(docs, texts):
     assert got == {i: (len(s), low[i]) for i, s in enumerate(sets)}
 
 
+def test_signature_filter_loses_fewer_pairs_than_the_bands():
+    n = 4 * near_duplicates.BANDS
+    short = sum(math.comb(n, k) * 0.75**k * 0.25 ** (n - k) for k in range(n) if k / n < near_duplicates.LEAST_AGREEMENT)
+    assert short < (1 - 0.75**4) ** near_duplicates.BANDS
+
+
 def test_line_removal(docs, texts):
     seen, gone = [], {}
     for i, text in enumerate(texts):
