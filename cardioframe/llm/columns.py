@@ -73,3 +73,24 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
+
+
+def parts_at_space(texts: pa.Array, limit: int = BLOCK_BYTES) -> tuple[pa.Array, np.ndarray]:
+    """The same bytes with long texts cut at white space into parts of about ``limit`` bytes.
+
+    Also the n + 1 counts of parts before each text. A part is longer only where a single word is.
+    """
+    data, offsets = bytes_of(texts)
+    cuts = []
+    for text in np.flatnonzero(np.diff(offsets) > limit).tolist():
+        at, end = int(offsets[text]) + limit, int(offsets[text + 1])
+        while at < end:
+            spaces = np.flatnonzero(_SPACE[data[at : min(at + 4096, end)]])
+            if len(spaces):
+                cuts.append(at + int(spaces[0]))
+                at = cuts[-1] + limit
+            else:
+                at += 4096
+    bounds = np.sort(np.concatenate([offsets, np.array(cuts, np.int64)]))
+    before = np.arange(len(offsets)) + np.searchsorted(np.array(cuts, np.int64), offsets)
+    return strings(data, bounds), before

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardioframe.llm import encoding, line_dedup, near_duplicates, packing, pii, quality, repeated_passages, token_files, transducer, vector_search
+from cardioframe.llm import centroids, encoding, fill_in_middle, language_model, line_dedup, near_duplicates, packing, pii, quality
+from cardioframe.llm import repeated_passages, token_files, transducer, vector_search
 from cardioframe.session import job_folder
 
 
@@ -71,3 +72,31 @@ def line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.coalesce(F.col("feeds") + 1, F.lit(0)).cast("long").alias("n_lines"), F.size("removed").cast("long").alias("n_removed"),
         F.array_sort("removed").alias("removed_lines"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"),
     )
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups all vectors of 64 components around 40 centroids, with the spread of each group and a digest of its centroid."""
+    table = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    vectors = vector_search.whole_vectors(table, 256, "vec_id", "embedding").where("size(vector) = 64")
+    found = centroids.cluster_vectors(vectors, centroids.hashed_seeds(vectors, 40, "2:"), rounds=5)
+    return found.select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+
+
+def fill_in_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Makes a fill-in-the-middle example of every document, with digests of it and of the text restored from it."""
+    framed = fill_in_middle.store_frames(documents(spark, tables_dir), job_folder(spark, "framed-texts"))
+    made = fill_in_middle.with_cuts(framed, seed=1).withColumn("digests", fill_in_middle.example_digests())
+    moved = F.col("form") != "plain"
+    return made.select(
+        "doc_id", "n", "form", F.when(moved, F.col("first_cut")).alias("prefix_chars"),
+        F.when(moved, F.col("second_cut") - F.col("first_cut")).alias("middle_chars"), "digests.*",
+    )
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores every document with a model learned from six sevenths of them, chosen by a hash of the id."""
+    docs = documents(spark, tables_dir)
+    return language_model.score_documents(docs, F.crc32(docs["doc_id"].cast("string")) % 7 != 2)
