@@ -27,9 +27,9 @@ from cardioframe.llm.shingles import mixed, word_hashes
 from cardioframe.llm.workspace import Workspace
 
 #: Bytes of text in a block; a longer document has a block of its own.
-BLOCK = 4_000_000
+BLOCK = 1_000_000
 #: N-grams of all blocks, on average, that one task adds up at a time.
-GROUP = 2_000_000
+GROUP = 1_000_000
 #: The token after the last word of each document.
 END = mixed(np.array([5], np.uint64))[0]
 
@@ -94,8 +94,19 @@ def arc_weights(found: list[Grams], counts: list[np.ndarray], total: int, distin
     return weights
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 on, in as few bytes each as the largest needs."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0))).tobytes()
+
+
+def unpacked(data: bytes, count: int) -> np.ndarray:
+    """The ``count`` numbers that ``packed`` has stored."""
+    return np.frombuffer(data, f"u{len(data) // count}").astype(np.int64) if count else np.zeros(0, np.int64)
+
+
 def read_block(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return np.frombuffer(row["tokens"], np.int32), np.frombuffer(row["words"], np.uint64), np.frombuffer(row["lengths"], np.int64)
+    """Tokens, word hashes and document lengths of a block."""
+    return unpacked(row["tokens"], row["n_tokens"]), np.frombuffer(row["words"], np.uint64), unpacked(row["lengths"], len(row["ids"]))
 
 
 def to_blocks(docs: DataFrame) -> DataFrame:
@@ -121,7 +132,7 @@ def to_blocks(docs: DataFrame) -> DataFrame:
                 start += len(texts)
                 yield pa.RecordBatch.from_pylist([{
                     "block": uuid.uuid4().hex, "ids": rows.column("doc_id").to_pylist(), "training": rows.column("training").to_pylist(),
-                    "lengths": (lengths + 1).tobytes(), "words": tokens[at].tobytes(), "tokens": which.astype(np.int32).tobytes(), "n_tokens": len(tokens),
+                    "lengths": packed(lengths + 1), "words": tokens[at].tobytes(), "tokens": packed(which), "n_tokens": len(tokens),
                 }], schema)
 
     return docs.mapInArrow(pack, BLOCKS)
@@ -140,7 +151,7 @@ def asked(blocks: DataFrame, order: int, groups: int) -> DataFrame:
                 part, by = dealt(found.keys, groups)
                 for p, k, c in zip(*cut(part[by], found.keys[by], counts[by]), strict=True):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([row["block"]]), pa.array([n], pa.int32()), pa.array([p[0]], pa.int64()), pa.array([k.tobytes()]), pa.array([c.tobytes()])], names)
+                        [pa.array([row["block"]]), pa.array([n], pa.int32()), pa.array([p[0]], pa.int64()), pa.array([k.tobytes()]), pa.array([packed(c)])], names)
 
     return blocks.mapInArrow(ask, "block string, n int, part long, keys binary, counts binary")
 
@@ -166,7 +177,7 @@ def answered(requests: DataFrame) -> DataFrame:
 
     def add_up(group: pa.Table) -> pa.Table:
         keys = [np.frombuffer(k.as_py(), np.uint64) for k in group.column("keys")]
-        counts = np.concatenate([np.frombuffer(c.as_py(), np.int64) for c in group.column("counts")])
+        counts = np.concatenate([unpacked(c.as_py(), len(k)) for c, k in zip(group.column("counts"), keys, strict=True)])
         rank, at = numbered(np.concatenate(keys))
         sums = np.zeros(len(at), np.int64)
         np.add.at(sums, rank, counts)
@@ -175,7 +186,7 @@ def answered(requests: DataFrame) -> DataFrame:
         made = len(own) + 1
         return pa.table({
             "block": pa.array([*group.column("block").to_pylist(), None], pa.string()), "n": pa.array([n] * made, pa.int32()),
-            "part": pa.array([part] * made, pa.int64()), "counts": pa.array([*(c.tobytes() for c in own), None], pa.binary()),
+            "part": pa.array([part] * made, pa.int64()), "counts": pa.array([*(packed(c) for c in own), None], pa.binary()),
             "distinct": pa.array([None] * len(own) + [int((sums > 0).sum())], pa.int64()), "total": pa.array([None] * len(own) + [int(sums.sum())], pa.int64()),
         })
 
@@ -201,17 +212,20 @@ def score_documents(docs: DataFrame, training: Column, order: int = 2, trust: fl
     blocks = space.stored(to_blocks(rows), "blocks")
     groups = (blocks.agg(F.sum("n_tokens")).first()[0] or 0) // GROUP + 1
     answers = space.stored(answered(asked(blocks, order, groups)), "answers")
+    space.release()
     distinct, total = answers.where("block is null and n = 0").agg(F.coalesce(F.sum("distinct"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
 
     def score(block: pa.Table, own: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
         tokens, words, lengths = read_block(row)
         found = grams(tokens, words, lengths, order)
+        sums = {(a["n"], a["part"]): a["counts"] for a in own.to_pylist()}
         counts = []
         for n, level in enumerate(found):
-            of = own.filter(pa.compute.equal(own.column("n"), n)).sort_by("part").column("counts")
             count = np.zeros(len(level.keys), np.int64)
-            count[dealt(level.keys, groups)[1]] = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(c.as_py(), np.int64) for c in of)])
+            part, by = dealt(level.keys, groups)
+            for p, at in zip(*cut(part[by], by), strict=True):
+                count[at] = unpacked(sums[n, p[0]], len(at))
             counts.append(count)
         weights = arc_weights(found, counts, total, distinct, trust)
         # The state after a token is set by the last tokens alone, so the arcs of all steps are looked up at once.

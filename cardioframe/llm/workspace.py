@@ -24,10 +24,13 @@ class Workspace:
         path = f"{self._folder}/{name}"
         df.write.parquet(path)
         self._made.add(path)
-        # Executors delete the shuffle files of finished steps only once the driver has let go of their plans.
+        self.release()
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def release(self) -> None:
+        """Lets executors delete the shuffle files of finished steps, which they keep until the driver has let go of the plans."""
         gc.collect()
         self._spark._jvm.System.gc()
-        return self._spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
         """Deletes tables written here that no later result reads."""
