@@ -13,27 +13,30 @@ part of the automaton that its documents pass through.
 
 from __future__ import annotations
 
-import uuid
+import secrets
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardioframe.llm.columns import parts_at_space, text_blocks
+from cardioframe.llm.columns import bytes_of, parts_at_space, text_blocks
 from cardioframe.llm.shingles import mixed, word_hashes
 from cardioframe.llm.workspace import Workspace
 
 #: Bytes of text in a block; a longer document has a block of its own.
-BLOCK = 1_000_000
+BLOCK = 2_000_000
+#: Bytes of text hashed at a time.
+HASHED = 500_000
 #: N-grams of all blocks, on average, that one task adds up at a time.
 GROUP = 1_000_000
 #: The token after the last word of each document.
 END = mixed(np.array([5], np.uint64))[0]
 
-BLOCKS = "block string, ids array<long>, training array<boolean>, lengths binary, words binary, tokens binary, n_tokens long"
+BLOCKS = "block long, ids array<long>, training array<boolean>, lengths binary, words binary, tokens binary, n_tokens long"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -115,14 +118,14 @@ def to_blocks(docs: DataFrame) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([
-            ("block", pa.string()), ("ids", pa.list_(pa.int64())), ("training", pa.list_(pa.bool_())),
+            ("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("training", pa.list_(pa.bool_())),
             *((c, pa.binary()) for c in ("lengths", "words", "tokens")), ("n_tokens", pa.int64()),
         ])
         for batch in batches:
             start = 0
             for texts in text_blocks(batch.column("text"), size):
-                parts, before = parts_at_space(texts)
-                hashed = [word_hashes(part) for part in text_blocks(parts)]
+                parts, before = parts_at_space(texts, HASHED)
+                hashed = [word_hashes(part) for part in text_blocks(parts, HASHED)]
                 n_words = np.concatenate([np.diff(b) for _, b in hashed])
                 lengths = np.diff(np.concatenate([[0], np.cumsum(n_words)])[before])
                 after = np.cumsum(lengths)
@@ -131,41 +134,46 @@ def to_blocks(docs: DataFrame) -> DataFrame:
                 rows = batch.slice(start, len(texts))
                 start += len(texts)
                 yield pa.RecordBatch.from_pylist([{
-                    "block": uuid.uuid4().hex, "ids": rows.column("doc_id").to_pylist(), "training": rows.column("training").to_pylist(),
+                    "block": secrets.randbits(63), "ids": rows.column("doc_id").to_pylist(), "training": rows.column("training").to_pylist(),
                     "lengths": packed(lengths + 1), "words": tokens[at].tobytes(), "tokens": packed(which), "n_tokens": len(tokens),
                 }], schema)
 
     return docs.mapInArrow(pack, BLOCKS)
 
 
-def asked(blocks: DataFrame, order: int, groups: int) -> DataFrame:
-    """For each block, its distinct n-grams with their counts in its training documents, dealt into groups by hash."""
+def dealt(keys: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of the keys that brings those of a group together, the groups met, and the n + 1 bounds of each in that order."""
+    part = (keys % np.uint64(groups)).astype(np.int64)
+    by = np.argsort(part, kind="stable")
+    first = np.flatnonzero(np.diff(part[by], prepend=-1))
+    return by, part[by][first], np.append(first, len(keys))
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["block", "n", "part", "keys", "counts"]
-        for row in (r for batch in batches for r in batch.to_pylist()):
-            tokens, words, lengths = read_block(row)
-            training = np.repeat(np.array(row["training"], bool), lengths)
-            for n, found in enumerate(grams(tokens, words, lengths, order)):
-                counts = np.bincount(found.of[training & (found.of >= 0)], minlength=len(found.keys))
-                part, by = dealt(found.keys, groups)
-                for p, k, c in zip(*cut(part[by], found.keys[by], counts[by]), strict=True):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([row["block"]]), pa.array([n], pa.int32()), pa.array([p[0]], pa.int64()), pa.array([k.tobytes()]), pa.array([packed(c)])], names)
 
-    return blocks.mapInArrow(ask, "block string, n int, part long, keys binary, counts binary")
+def packets(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Adjoining slices of 64-bit numbers as binary values."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * 8).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(numbers))])
 
 
-def dealt(keys: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
-    """The group of each key, and an order that brings groups together."""
-    part = (keys % np.uint64(groups)).astype(np.int64)
-    return part, np.argsort(part, kind="stable")
+def asked(blocks: DataFrame, n: int, groups: int) -> DataFrame:
+    """For each block, its distinct n-grams of n tokens with their counts in its training documents.
+
+    They are dealt into groups by hash, a packet for each block and group. There are never
+    more packets than n-grams, however many blocks and groups a corpus has.
+    """
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            tokens, words, lengths = read_block(row)
+            found = grams(tokens, words, lengths, n)[-1]
+            training = np.repeat(np.array(row["training"], bool), lengths)
+            counts = np.bincount(found.of[training & (found.of >= 0)], minlength=len(found.keys))
+            by, part, bounds = dealt(found.keys, groups)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(part), row["block"])), pa.array(part), packets(found.keys[by], bounds), packets(counts[by], bounds)],
+                names=["block", "part", "keys", "counts"],
+            )
 
-def cut(part: np.ndarray, *columns: np.ndarray) -> tuple[list[np.ndarray], ...]:
-    """Columns sorted by group, as one array for each group."""
-    at = np.flatnonzero(np.diff(part)) + 1
-    return tuple(np.split(c, at) if len(c) else [] for c in (part, *columns))
+    return blocks.mapInArrow(ask, "block long, part long, keys binary, counts binary")
 
 
 def answered(requests: DataFrame) -> DataFrame:
@@ -176,21 +184,17 @@ def answered(requests: DataFrame) -> DataFrame:
     """
 
     def add_up(group: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k.as_py(), np.uint64) for k in group.column("keys")]
-        counts = np.concatenate([unpacked(c.as_py(), len(k)) for c, k in zip(group.column("counts"), keys, strict=True)])
-        rank, at = numbered(np.concatenate(keys))
+        keys, offsets = bytes_of(group.column("keys"))
+        counts = bytes_of(group.column("counts"))[0].view(np.int64)
+        rank, at = numbered(keys.view(np.uint64))
         sums = np.zeros(len(at), np.int64)
         np.add.at(sums, rank, counts)
-        own = np.split(sums[rank], np.cumsum([len(k) for k in keys])[:-1])
-        n, part = group.column("n")[0].as_py(), group.column("part")[0].as_py()
-        made = len(own) + 1
-        return pa.table({
-            "block": pa.array([*group.column("block").to_pylist(), None], pa.string()), "n": pa.array([n] * made, pa.int32()),
-            "part": pa.array([part] * made, pa.int64()), "counts": pa.array([*(packed(c) for c in own), None], pa.binary()),
-            "distinct": pa.array([None] * len(own) + [int((sums > 0).sum())], pa.int64()), "total": pa.array([None] * len(own) + [int(sums.sum())], pa.int64()),
-        })
+        blocks = group.column("block").combine_chunks()
+        answers = pa.table({"block": blocks, "part": group.column("part"), "counts": packets(sums[rank], offsets // 8)})
+        known = pa.table({"part": group.column("part")[:1], "distinct": [int((sums > 0).sum())], "total": [int(sums.sum())]})
+        return pa.concat_tables([answers, known], promote_options="default").select(["block", "part", "counts", "distinct", "total"])
 
-    return requests.groupBy("n", "part").applyInArrow(add_up, "block string, n int, part long, counts binary, distinct long, total long")
+    return requests.groupBy("part").applyInArrow(add_up, "block long, part long, counts binary, distinct long, total long")
 
 
 def score_documents(docs: DataFrame, training: Column, order: int = 2, trust: float = 100.0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -211,22 +215,24 @@ def score_documents(docs: DataFrame, training: Column, order: int = 2, trust: fl
     )
     blocks = space.stored(to_blocks(rows), "blocks")
     groups = (blocks.agg(F.sum("n_tokens")).first()[0] or 0) // GROUP + 1
-    answers = space.stored(answered(asked(blocks, order, groups)), "answers")
-    space.release()
-    distinct, total = answers.where("block is null and n = 0").agg(F.coalesce(F.sum("distinct"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
+    answers = None
+    for n in range(1, order + 1):
+        # One length after the other, so that no two of their shuffles take up disk together.
+        own = space.stored(answered(asked(blocks, n, groups)), f"answers-{n}").withColumn("n", F.lit(n))
+        answers = own if answers is None else answers.unionByName(own)
+        space.release()
+    known = answers.where("block is null and n = 1").agg(F.sum("distinct"), F.sum("total")).first()
+    distinct, total = (x or 0 for x in known)
 
     def score(block: pa.Table, own: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
         tokens, words, lengths = read_block(row)
         found = grams(tokens, words, lengths, order)
-        sums = {(a["n"], a["part"]): a["counts"] for a in own.to_pylist()}
         counts = []
-        for n, level in enumerate(found):
-            count = np.zeros(len(level.keys), np.int64)
-            part, by = dealt(level.keys, groups)
-            for p, at in zip(*cut(part[by], by), strict=True):
-                count[at] = unpacked(sums[n, p[0]], len(at))
-            counts.append(count)
+        for n, level in enumerate(found, 1):
+            sums = bytes_of(own.filter(pc.equal(own.column("n"), n)).sort_by("part").column("counts"))[0].view(np.int64)
+            counts.append(np.zeros(len(level.keys), np.int64))
+            counts[-1][dealt(level.keys, groups)[0]] = sums
         weights = arc_weights(found, counts, total, distinct, trust)
         # The state after a token is set by the last tokens alone, so the arcs of all steps are looked up at once.
         taken = weights[0][tokens]
