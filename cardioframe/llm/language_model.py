@@ -150,8 +150,22 @@ def dealt(keys: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def packets(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Adjoining slices of 64-bit numbers as binary values."""
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * 8).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(numbers))])
+    """Adjoining slices of numbers as binary values."""
+    ends = (bounds * numbers.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(numbers))])
+
+
+def count_packets(counts: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    """Slices of counts in two columns: a byte for each count, and in full those from 255 on."""
+    large = counts >= 255
+    return [packets(np.minimum(counts, 255).astype(np.uint8), bounds), packets(counts[large], np.append(0, np.cumsum(large))[bounds])]
+
+
+def counts_in(table: pa.Table) -> np.ndarray:
+    """All counts of the two columns that ``count_packets`` made."""
+    counts = bytes_of(table.column("counts"))[0].astype(np.int64)
+    counts[counts == 255] = bytes_of(table.column("large"))[0].view(np.int64)
+    return counts
 
 
 def asked(blocks: DataFrame, n: int, groups: int) -> DataFrame:
@@ -169,11 +183,11 @@ def asked(blocks: DataFrame, n: int, groups: int) -> DataFrame:
             counts = np.bincount(found.of[training & (found.of >= 0)], minlength=len(found.keys))
             by, part, bounds = dealt(found.keys, groups)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(part), row["block"])), pa.array(part), packets(found.keys[by], bounds), packets(counts[by], bounds)],
-                names=["block", "part", "keys", "counts"],
+                [pa.array(np.full(len(part), row["block"])), pa.array(part), packets(found.keys[by], bounds), *count_packets(counts[by], bounds)],
+                names=["block", "part", "keys", "counts", "large"],
             )
 
-    return blocks.mapInArrow(ask, "block long, part long, keys binary, counts binary")
+    return blocks.mapInArrow(ask, "block long, part long, keys binary, counts binary, large binary")
 
 
 def answered(requests: DataFrame) -> DataFrame:
@@ -185,16 +199,15 @@ def answered(requests: DataFrame) -> DataFrame:
 
     def add_up(group: pa.Table) -> pa.Table:
         keys, offsets = bytes_of(group.column("keys"))
-        counts = bytes_of(group.column("counts"))[0].view(np.int64)
         rank, at = numbered(keys.view(np.uint64))
         sums = np.zeros(len(at), np.int64)
-        np.add.at(sums, rank, counts)
-        blocks = group.column("block").combine_chunks()
-        answers = pa.table({"block": blocks, "part": group.column("part"), "counts": packets(sums[rank], offsets // 8)})
+        np.add.at(sums, rank, counts_in(group))
+        counts, large = count_packets(sums[rank], offsets // 8)
+        answers = pa.table({"block": group.column("block"), "part": group.column("part"), "counts": counts, "large": large})
         known = pa.table({"part": group.column("part")[:1], "distinct": [int((sums > 0).sum())], "total": [int(sums.sum())]})
-        return pa.concat_tables([answers, known], promote_options="default").select(["block", "part", "counts", "distinct", "total"])
+        return pa.concat_tables([answers, known], promote_options="default").select(["block", "part", "counts", "large", "distinct", "total"])
 
-    return requests.groupBy("part").applyInArrow(add_up, "block long, part long, counts binary, distinct long, total long")
+    return requests.groupBy("part").applyInArrow(add_up, "block long, part long, counts binary, large binary, distinct long, total long")
 
 
 def score_documents(docs: DataFrame, training: Column, order: int = 2, trust: float = 100.0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -230,7 +243,7 @@ def score_documents(docs: DataFrame, training: Column, order: int = 2, trust: fl
         found = grams(tokens, words, lengths, order)
         counts = []
         for n, level in enumerate(found, 1):
-            sums = bytes_of(own.filter(pc.equal(own.column("n"), n)).sort_by("part").column("counts"))[0].view(np.int64)
+            sums = counts_in(own.filter(pc.equal(own.column("n"), n)).sort_by("part"))
             counts.append(np.zeros(len(level.keys), np.int64))
             counts[-1][dealt(level.keys, groups)[0]] = sums
         weights = arc_weights(found, counts, total, distinct, trust)

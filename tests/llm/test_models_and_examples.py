@@ -54,7 +54,7 @@ def texts():
     """Made-up texts: a few common words, repeated rows, markers inside a text, odd spaces and characters."""
     draw = random.Random(3)
     made = [" ".join(draw.choices("the cat sat on a mat and The dog É ran".split(), k=draw.randint(1, 30))) for _ in range(60)]
-    return [*made, made[0], None, "", " \n\t", "a <S> b", "<", "<P", "😀" * 50, "x y\x0bz\n" * 40, "long " * 3000]
+    return [*made, made[0], None, "", " \n\t", "a <S> b", "<", "<P", "😀" * 50, "x y\x0bz\n" * 40, "long " * 3000, "twice " * 700]
 
 
 @pytest.fixture(scope="module")
