@@ -1,23 +1,18 @@
 """Classification and ranking quality of scored records, per evaluation group.
 
-Curves are built from (group, score) counts. Running sums over the scores
-of a group would normally need one window partition per group, which puts
-a whole group (for example one evaluation run holding a third of all rows)
-in one task. Instead scores are cut into ``buckets`` equal score ranges:
-running sums are taken inside each (group, bucket) window, and the totals
-of all higher buckets, a table of at most groups x buckets rows, are
-broadcast and added. Each curve point also carries the previous point's
-sums (its own sums minus its counts), so areas need no ``lag``.
+Curves are built from (group, score) counts and their running sums, which
+``running_totals`` takes over ranges of scores, so that neither one evaluation
+run with most rows nor scores close to one value end up in one task. Each
+curve point also carries the previous point's sums (its own sums minus its
+counts), so areas need no ``lag``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardioframe.operators.joins import attach_stats
-
-SCORE_BUCKETS = 1024
+from cardioframe.operators.ranking import running_totals
 
 
 def _prediction(score: Column, threshold: float) -> Column:
@@ -68,8 +63,7 @@ def classification_metrics(counts: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
-def curve_points(df: DataFrame, group: list[str], label: str = "cardio", score: str = "score",
-                 buckets: int = SCORE_BUCKETS) -> DataFrame:
+def curve_points(df: DataFrame, group: list[str], label: str = "cardio", score: str = "score") -> DataFrame:
     """One row per group and distinct score, numbered from the highest score down.
 
     Columns: point, threshold, pos and neg (rows at this score), tp and fp
@@ -80,34 +74,14 @@ def curve_points(df: DataFrame, group: list[str], label: str = "cardio", score:
         F.count_if(F.col(label) == 1).cast("long").alias("pos"),
         F.count_if(F.col(label) == 0).cast("long").alias("neg"),
     )
-    b = F.floor(F.col("threshold") * buckets).cast("long")
-    counts = counts.withColumn("_bucket", F.when(b < 0, 0).when(b >= buckets, buckets - 1).otherwise(b))
-    totals = counts.groupBy(*group, "_bucket").agg(
-        F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"), F.count(F.lit(1)).alias("_bpts"))
-    higher = Window.partitionBy(*group).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*group)
-    offsets = totals.select(
-        *group, "_bucket",
-        F.coalesce(F.sum("_bpos").over(higher), F.lit(0)).alias("_opos"),
-        F.coalesce(F.sum("_bneg").over(higher), F.lit(0)).alias("_oneg"),
-        F.coalesce(F.sum("_bpts").over(higher), F.lit(0)).alias("_opts"),
-        F.sum("_bpos").over(whole).alias("P"),
-        F.sum("_bneg").over(whole).alias("N"),
-    )
-    local = Window.partitionBy(*group, "_bucket").orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.select(
-        *group, "_bucket", "threshold", "pos", "neg",
-        F.sum("pos").over(local).alias("_lpos"), F.sum("neg").over(local).alias("_lneg"),
-        F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(F.col("threshold").desc())).alias("_lpts"),
-    )
-    out = attach_stats(ranked, offsets, [*group, "_bucket"])
+    out = running_totals(counts.withColumn("point", F.lit(1)), group, F.col("threshold").desc(), ["point", "pos", "neg"])
     return out.select(
         *group,
-        (F.col("_opts") + F.col("_lpts")).cast("int").alias("point"),
+        (F.col("before_point") + 1).cast("int").alias("point"),
         "threshold", "pos", "neg",
-        (F.col("_opos") + F.col("_lpos")).cast("long").alias("tp"),
-        (F.col("_oneg") + F.col("_lneg")).cast("long").alias("fp"),
-        F.col("P").cast("long").alias("P"), F.col("N").cast("long").alias("N"),
+        (F.col("before_pos") + F.col("pos")).alias("tp"),
+        (F.col("before_neg") + F.col("neg")).alias("fp"),
+        F.col("all_pos").alias("P"), F.col("all_neg").alias("N"),
     )
 
 
@@ -117,7 +91,7 @@ def _rate(a: Column, b: Column) -> Column:
 
 def roc_curve(points: DataFrame, group: list[str]) -> DataFrame:
     """False and true positive rates per distinct score, after a (0, 0) point."""
-    start = points.groupBy(*group).agg(F.first("P").alias("P"), F.first("N").alias("N")).select(
+    start = points.where("point = 1").select(
         *group, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
         F.when(F.col("N") > 0, F.lit(0.0)).alias("fpr"), F.when(F.col("P") > 0, F.lit(0.0)).alias("tpr"))
     body = points.select(*group, "point", "threshold", _rate(F.col("fp"), F.col("N")).alias("fpr"),
@@ -127,7 +101,7 @@ def roc_curve(points: DataFrame, group: list[str]) -> DataFrame:
 
 def pr_curve(points: DataFrame, group: list[str]) -> DataFrame:
     """Precision and recall per distinct score, after the anchor (recall 0, precision 1)."""
-    start = points.groupBy(*group).agg(F.first("P").alias("P")).select(
+    start = points.where("point = 1").select(
         *group, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
         F.lit(1.0).alias("precision"), F.when(F.col("P") > 0, F.lit(0.0)).alias("recall"))
     body = points.select(*group, "point", "threshold",

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardioframe.operators.joins import attach_stats
 from cardioframe.session import checkpoint_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
@@ -39,3 +40,29 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitio
     )
     out = tagged.join(F.broadcast(offsets), "_part")
     return out.withColumn(name, F.col("_offset") + local + 1).drop("_part", "_mid", "_offset")
+
+
+def running_totals(df: DataFrame, group: list[str], order: Column, values: list[str]) -> DataFrame:
+    """Adds ``before_<value>``, the sum over all earlier rows of the group, and ``all_<value>``, the group's sum.
+
+    ``order`` must tell the rows of a group apart. Rows are dealt into ranges of (group, order)
+    at sampled bounds, so a group holding most rows, or rows whose order lies close together,
+    still spread over tasks. Sums run inside each range; what earlier ranges of the group add
+    comes from a table with at most one row for each range and group. The range stays in
+    ``_range``: rows of a group in one range are neighbours.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Stored once, so that every later step sees the same ranges.
+    dealt = df.repartitionByRange(ranges, *group, order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = dealt.groupBy(*group, "_range").agg(*[F.sum(v).alias(v) for v in values])
+    offsets = sums.select(
+        *group, "_range", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_offset_{v}") for v in values],
+        *[F.sum(v).over(Window.partitionBy(*group)).alias(f"all_{v}") for v in values],
+    )
+    inside = Window.partitionBy(*group, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = dealt.withColumns({f"before_{v}": F.coalesce(F.sum(v).over(inside), F.lit(0)) for v in values})
+    joined = attach_stats(summed, offsets, [*group, "_range"])
+    return joined.withColumns({f"before_{v}": F.col(f"before_{v}") + F.col(f"_offset_{v}") for v in values}).drop(*[f"_offset_{v}" for v in values])

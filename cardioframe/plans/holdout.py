@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardioframe.operators import evaluation as ev
+from cardioframe.operators.calibration import calibrate
 from cardioframe.session import job_folder
 from cardioframe.sources.tables import read_table
 
@@ -46,6 +47,11 @@ def curve_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return areas.select("run_id", F.col("roc_auc").alias("roc_area"), F.col("pr_area_anchored").alias("pr_area"))
 
 
+def calibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each score of a run should read, given how often records with such scores were diseased."""
+    return calibrate(_scores(spark, tables_dir))
+
+
 def run_metrics(scores: DataFrame, group: list[str]) -> DataFrame:
     """Six metrics and the confusion counts per group."""
     scores = scores.where(F.col("score").isNotNull())

@@ -109,3 +109,21 @@ CURVE_AREAS_SQL = CURVE_AREAS_SQL.replace("SCORES", _HOLDOUT)
 RANKING_METRICS_SQL = RANKING_METRICS_SQL.replace("SCORES", _HOLDOUT)
 CURVE_AUC_SQL = CURVE_AUC_SQL.replace("SCORES", _HOLDOUT)
 WRITE_METRICS_SQL = WRITE_METRICS_SQL.replace("SCORES", _HOLDOUT)
+
+# The rising fit by its definition: for each score, the largest of the least mean shares of
+# diseased records over all runs of neighbouring scores that start at or before and end at or after it.
+CALIBRATE_SCORES_SQL = """
+WITH s AS (
+  SELECT run_id, score, count(*) AS n, count(*) FILTER (WHERE cardio = 1) AS d FROM holdout_scores
+  WHERE score IS NOT NULL AND NOT isnan(score) GROUP BY ALL
+), c AS (
+  SELECT *, row_number() OVER w AS i, sum(n) OVER w AS cn, sum(d) OVER w AS cd FROM s WINDOW w AS (PARTITION BY run_id ORDER BY score)
+), least AS (
+  SELECT a.run_id, a.i AS first, b.i AS last, min((b.cd - a.cd + a.d) / (b.cn - a.cn + a.n)::DOUBLE)
+    OVER (PARTITION BY a.run_id, a.i ORDER BY b.i DESC) AS share
+  FROM c a JOIN c b ON a.run_id = b.run_id AND a.i <= b.i
+)
+SELECT run_id, score, CAST(n AS BIGINT) AS rows, d / n::DOUBLE AS observed,
+  (SELECT max(share) FROM least WHERE least.run_id = c.run_id AND least.last = c.i) AS calibrated
+FROM c
+"""

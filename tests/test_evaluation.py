@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardioframe.operators import evaluation as ev
-from cardioframe.operators.ranking import global_rank
+from cardioframe.operators.ranking import global_rank, running_totals
 
 # Made-up (score, label) lists with areas worked out by hand: ROC, PR from the first precision, PR from 1.
 CURVES = [
@@ -28,19 +28,31 @@ def test_curve_with_one_class_gives_null_areas(spark):
     assert a["roc_auc"] is None and a["pr_auc"] is None
 
 
-def test_curve_points_match_brute_force_across_buckets(spark):
+def test_curve_points_match_brute_force(spark):
     import random
 
     rng = random.Random(7)
-    rows = [(r, round(rng.random(), 3), rng.randint(0, 1)) for r in (1, 2) for _ in range(3000)]
+    # Made-up scores: run 1 is much larger, and all but a few of its scores lie within a millionth.
+    rows = [(1, 0.5 + round(rng.random(), 3) / 1e6, rng.randint(0, 1)) for _ in range(6000)] + [(1, 0.1, 1), (1, 0.9, 0)]
+    rows += [(2, round(rng.random(), 2), rng.randint(0, 1)) for _ in range(300)]
     df = spark.createDataFrame(rows, "run_id long, score double, cardio int")
-    got = {(r["run_id"], r["point"]): (r["threshold"], r["tp"], r["fp"]) for r in ev.curve_points(df, ["run_id"], buckets=16).collect()}
+    got = {(r["run_id"], r["point"]): (r["threshold"], r["tp"], r["fp"], r["P"], r["N"]) for r in ev.curve_points(df, ["run_id"]).collect()}
     for run in (1, 2):
         mine = [(s, y) for r, s, y in rows if r == run]
+        positive = sum(y for _, y in mine)
         for i, t in enumerate(sorted({s for s, _ in mine}, reverse=True), start=1):
             tp = sum(1 for s, y in mine if s >= t and y == 1)
             fp = sum(1 for s, y in mine if s >= t and y == 0)
-            assert got[(run, i)] == (t, tp, fp)
+            assert got.pop((run, i)) == (t, tp, fp, positive, len(mine) - positive)
+    assert not got
+
+
+def test_running_totals_spread_scores_close_to_one_value(spark):
+    close = spark.range(4000).selectExpr("1L AS run_id", "0.5 + id / 1e9 AS score", "1L AS n")
+    out = running_totals(close, ["run_id"], F.col("score"), ["n"])
+    sizes = [r["count"] for r in out.groupBy("_range").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1000
+    assert out.where("before_n <> round((score - 0.5) * 1e9) or all_n <> 4000").count() == 0
 
 
 def test_global_rank_matches_sorted_order(spark):
