@@ -8,6 +8,8 @@ id, so they do not depend on row order, partitioning or reruns.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
@@ -21,12 +23,16 @@ from pyspark.sql import functions as F
 
 from cardioframe.operators.preparation import Preparation
 from cardioframe.schema import FEATURES
+from cardioframe.sources import files
 
 # Penalty grid searched by cross-validation: regParam by elasticNetParam.
 REG_PARAMS = [0.001, 0.01, 0.1]
 ELASTIC_NETS = [0.0, 0.5, 1.0]
 MAX_ITER = 100
 
+# Name of the file that marks a saved model as complete.
+COMPLETE = "_COMPLETE"
+
 
 def split_of(id_col: Column, test_fraction: float = 0.2, seed: int = 42) -> Column:
     """'test' or 'train' from a hash of the id and seed alone."""
@@ -169,18 +175,36 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
         "prediction", F.col("prediction").cast("int"))
 
 
-def save_model(model: PipelineModel, prep: Preparation, path: str, spark: SparkSession) -> None:
-    """Saves the pipeline, the fitted fences and band codes, and the input names, replacing earlier copies."""
-    model.write().overwrite().save(f"{path}/pipeline")
-    spark.createDataFrame([(prep.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/preparation")
+def save_model(model: PipelineModel, prep: Preparation, path: str, spark: SparkSession) -> str:
+    """Publishes the pipeline with its fences, band codes and input names as the newest version in ``path``.
+
+    Each version has a folder of its own, which a marker file written last makes valid in one
+    step. A run that fails halfway leaves the earlier version in force, and whoever still
+    reads that one is not disturbed. Returns the version's folder.
+    """
+    version = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+    model.write().save(f"{version}/pipeline")
+    spark.createDataFrame([(prep.to_json(),)], "value string").coalesce(1).write.text(f"{version}/preparation")
     names = model.stages[0].getInputCols()
     spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "position int, feature string") \
-        .coalesce(1).write.mode("overwrite").json(f"{path}/features")
+        .coalesce(1).write.json(f"{version}/features")
+    files.mark(spark, f"{version}/{COMPLETE}")
+    return version
+
+
+def newest_model(path: str, spark: SparkSession) -> str | None:
+    """Folder of the newest complete version in ``path``, if there is one."""
+    complete = (v for v in reversed(files.names_in(spark, path)) if files.exists(spark, f"{path}/{v}/{COMPLETE}"))
+    return next((f"{path}/{v}" for v in complete), None)
 
 
 def load_model(path: str, spark: SparkSession) -> tuple[PipelineModel, Preparation]:
-    model = PipelineModel.load(f"{path}/pipeline")
-    prep = Preparation.from_json(spark.read.text(f"{path}/preparation").first()["value"])
+    """The newest complete version that ``save_model`` has published in ``path``."""
+    version = newest_model(path, spark)
+    if version is None:
+        raise FileNotFoundError(f"{path} holds no complete model")
+    model = PipelineModel.load(f"{version}/pipeline")
+    prep = Preparation.from_json(spark.read.text(f"{version}/preparation").first()["value"])
     return model, prep
 
 

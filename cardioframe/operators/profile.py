@@ -112,8 +112,9 @@ def rule_violations(df: DataFrame, rules: dict = CLEAN_RULES) -> DataFrame:
     checks = []
     for name, (lo, hi) in rules.items():
         v = _present(df, name)
-        checks.append((f"{name}_below", v < lo))
-        checks.append((f"{name}_above", v > hi))
+        short = name.removesuffix("_years")
+        checks.append((f"{short}_below", v < lo))
+        checks.append((f"{short}_above", v > hi))
     checks.append(("pressure_order", _present(df, "ap_hi") <= _present(df, "ap_lo")))
     aggs = [F.count(F.lit(1)).alias("_n")] + [F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in checks]
     wide = df.agg(*aggs).withColumn("total", sum(F.col(n) for n, _ in checks))

@@ -10,6 +10,7 @@ no join and no per-row Python.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,9 @@ class LinearModel:
     intercept: float
     terms: tuple[tuple[str, float, float, float], ...]
 
+    #: Columns that the model adds to each response.
+    details: ClassVar[list[str]] = []
+
     @property
     def features(self) -> list[str]:
         return [t[0] for t in self.terms]
@@ -59,8 +63,11 @@ class TrainedModel:
     pipeline: PipelineModel
     preparation: Preparation
 
+    #: The measures that were clipped to a fence, and the bands that training never saw.
+    details: ClassVar[list[str]] = ["capped", "unseen_bands"]
+
     def with_probability(self, df: DataFrame) -> DataFrame:
-        """Adds ``p``, the probability of disease; NULL where an input is missing.
+        """Adds ``p``, the probability of disease, NULL where an input is missing, and the ``details``.
 
         Values are capped, banded and coded as in training; the columns of ``df`` stay as given.
         """
@@ -68,7 +75,11 @@ class TrainedModel:
         pipeline = PipelineModel([assembler.copy().setHandleInvalid("keep"), *rest])
         given = df.select(F.struct("*").alias("given"), *REQUEST_FIELDS, F.lit(0.0).alias("label"))
         prepared = band_index_frame(derive_capped(given, self.preparation.fences), self.preparation.band_codes)
-        return predict(pipeline, prepared).select("given.*", F.when(~F.isnan("score"), F.col("score")).alias("p"))
+        capped = [F.when(F.col(f"given.{m}") != F.col(m), m) for m in self.preparation.fences]
+        unseen = [F.when(~F.col(b).isin(list(codes)), b) for b, codes in self.preparation.band_codes.items()]
+        return predict(pipeline, prepared).select(
+            "given.*", F.when(~F.isnan("score"), F.col("score")).alias("p"),
+            F.array_compact(F.array(*capped)).alias("capped"), F.array_compact(F.array(*unseen)).alias("unseen_bands"))
 
 
 def load_trained_model(spark: SparkSession, path: str) -> TrainedModel:
@@ -76,6 +87,14 @@ def load_trained_model(spark: SparkSession, path: str) -> TrainedModel:
     return TrainedModel(*load_model(path, spark))
 
 
+def linear_model(pipeline: PipelineModel, model_id: int = 0) -> LinearModel:
+    """The terms of a fitted pipeline: its coefficients with the centre and scale of each input."""
+    assembler, scaler, lr = pipeline.stages
+    stds = [float(s) or 1.0 for s in scaler.std]
+    terms = zip(assembler.getInputCols(), map(float, lr.coefficients), map(float, scaler.mean), stds, strict=True)
+    return LinearModel(model_id, float(lr.intercept), tuple(terms))
+
+
 def load_linear_model(terms: DataFrame, model_id: int) -> LinearModel:
     """Reads one model's terms; refuses a model with unknown or too many inputs."""
     rows = (terms.where(F.col("model_id") == model_id).select("position", "feature", "weight", "mean", "std")
@@ -160,7 +179,7 @@ def score_requests(df: DataFrame, model: LinearModel | TrainedModel, keep: list[
         F.when(ok, F.bround(F.col("pulse_pressure"), 2)).alias("pulse_pressure"),
         F.when(ok, F.col("risk_score")).alias("risk_score"),
         F.when(ok, F.col("explanation")).alias("explanation"),
-        "error_field", "error_code", *keep,
+        "error_field", "error_code", *[F.when(ok, F.col(c)).alias(c) for c in model.details], *keep,
     )
 
 

@@ -6,7 +6,7 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardioframe.functions import features as ff
@@ -14,12 +14,13 @@ from cardioframe.operators import modelling as md
 from cardioframe.operators import profile as prof
 from cardioframe.operators.cleaning import clean_records, drop_duplicates, filter_plausible, plausible
 from cardioframe.operators.preparation import Preparation, fit_preparation, prepare_inputs, processed_table
-from cardioframe.operators.scoring import LinearModel, load_linear_model, load_trained_model, score_requests, serving_inputs
+from cardioframe.operators.scoring import LinearModel, linear_model, load_linear_model, load_trained_model, score_requests, serving_inputs
 from cardioframe.plans.holdout import run_metrics, write_metrics_table
-from cardioframe.schema import FEATURES, MEASURES, RAW_COLUMNS, REQUEST_FIELDS
+from cardioframe.schema import BASIC_FEATURES, FEATURES, MEASURES, RAW_COLUMNS, REQUEST_FIELDS
 from cardioframe.session import checkpoint_root, job_folder
+from cardioframe.sources.files import exists
 from cardioframe.sources.requests import read_requests
-from cardioframe.sources.tables import read_screenings, table_path, write_parquet
+from cardioframe.sources.tables import read_csv, read_screenings, table_path, write_parquet
 
 DEFAULT_FIXED_MODEL = 2
 
@@ -35,12 +36,6 @@ def _fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256("|".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def clean_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean records written once to the checkpoint folder.
 
@@ -79,7 +74,7 @@ def load_or_prepare_from(raw: DataFrame, location: str) -> DataFrame:
     example ``read_csv``.
     """
     spark = raw.sparkSession
-    if _exists(spark, f"{location}/table/_SUCCESS"):
+    if exists(spark, f"{location}/table/_SUCCESS"):
         return spark.read.parquet(f"{location}/table")
     out, prep = processed_table(clean_records(raw).checkpoint(eager=True))
     write_processed(out, prep, location)
@@ -97,7 +92,7 @@ def load_or_prepare(spark: SparkSession, tables_dir: str, location: str | None =
     if location is None:
         key = _fingerprint(spark, table_path(tables_dir, "screenings"))
         location = f"{checkpoint_root(spark)}/cardioframe/processed-{key}"
-    if _exists(spark, f"{location}/table/_SUCCESS"):
+    if exists(spark, f"{location}/table/_SUCCESS"):
         return spark.read.parquet(f"{location}/table")
     return prepare_screenings(spark, tables_dir, location)
 
@@ -204,11 +199,15 @@ def trained_run(spark: SparkSession, tables_dir: str) -> TrainedRun:
     """Splits, fits preparation on training rows, tunes, refits and scores the test rows."""
     train_clean, test_clean = _split_clean(spark, tables_dir)
     prep = fit_preparation(train_clean)
-    test_in = prepare_inputs(test_clean, prep).checkpoint(eager=True)
-    tuning = md.tune_model(prepare_inputs(train_clean, prep))
-    scored = md.predict(tuning.model, test_in).select("id", "cardio", "score").withColumn("_all", F.lit(1))
+    return tested_run(prepare_inputs(train_clean, prep), prepare_inputs(test_clean, prep).checkpoint(eager=True), prep)
+
+
+def tested_run(train: DataFrame, test: DataFrame, prep: Preparation) -> TrainedRun:
+    """Tunes and refits on the training rows, on all inputs they have, and scores the test rows."""
+    tuning = md.tune_model(train)
+    scored = md.predict(tuning.model, test).select("id", "cardio", "score").withColumn("_all", F.lit(1))
     metrics = run_metrics(scored.checkpoint(eager=True), ["_all"]).drop("_all")
-    return TrainedRun(tuning.model, prep, tuning, test_in, metrics)
+    return TrainedRun(tuning.model, prep, tuning, test, metrics)
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -300,10 +299,83 @@ def score_requests_trained(spark: SparkSession, tables_dir: str, model_folder: s
 
     ``model_folder`` is the ``model`` folder that ``train_and_evaluate`` wrote;
     without one a model is trained and saved first. Invalid requests keep their
-    first validation error.
+    first validation error. Responses also name the measures that were clipped to
+    a fence and the bands that no training row had.
     """
     if model_folder is None:
         folder = job_folder(spark, "trained")
         train_and_evaluate(spark, tables_dir, folder)
         model_folder = f"{folder}/model"
     return score_requests(read_requests(spark, tables_dir), load_trained_model(spark, model_folder))
+
+
+def compare_input_sets(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Trains once on the basic inputs and once on all, and tests both on the same records.
+
+    Both models are saved under ``folder``, each with its own input names. Records without
+    the band codes and the risk score train on the basic inputs by themselves.
+    """
+    folder = folder or job_folder(spark, "input-sets")
+    train_clean, test_clean = _split_clean(spark, tables_dir)
+    prep = fit_preparation(train_clean)
+    train = md.training_frame(prepare_inputs(train_clean, prep))
+    test = prepare_inputs(test_clean, prep).checkpoint(eager=True)
+    derived = [c for c in FEATURES if c not in BASIC_FEATURES]
+    rows = None
+    for name, left_out in (("basic", derived), ("full", [])):
+        run = tested_run(train.drop(*left_out), test, prep)
+        md.save_model(run.model, run.prep, f"{folder}/{name}/model", spark)
+        reg_param, elastic_net = run.tuning.grid[run.tuning.best]
+        count = len(run.model.stages[0].getInputCols())
+        own = run.metrics.select(
+            F.lit(name).alias("input_set"), F.lit(count).alias("input_count"), F.lit(reg_param).alias("reg_param"), F.lit(elastic_net).alias("elastic_net"),
+            (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("test_rows"),
+            "accuracy", "precision", "recall", "f1_score", "roc_auc", "pr_auc")
+        rows = own if rows is None else rows.unionByName(own)
+    write_parquet(rows, f"{folder}/comparison")
+    return spark.read.parquet(f"{folder}/comparison")
+
+
+def swapped_inputs(test: DataFrame, model: LinearModel) -> DataFrame:
+    """Quality on processed test rows when inputs take the values that the scorer derives.
+
+    One row for no input, each single one and all of them. A linear model makes every variant
+    a sum of the same terms, so one pass scores them all and only (variant, score) counts are
+    shuffled afterwards.
+    """
+    raw = {f: F.col(f"raw.{f}").cast("double") for f in REQUEST_FIELDS if f != "age_years"} | {"age_years": F.col("raw.age") / 365}
+    served = serving_inputs(raw)
+    names = model.features
+    both = test.select("cardio", *[F.col(f).cast("double").alias(f) for f in names], F.struct(*[served[f].cast("double").alias(f) for f in names]).alias("served"))
+
+    def variant(name: str, swapped: list[str]) -> Column:
+        inputs = {f: F.col(f"served.{f}" if f in swapped else f) for f in names}
+        changed = F.exists(F.array(F.lit(False), *[F.abs(F.col(f"served.{f}") - F.col(f)) > 1e-9 for f in swapped]), lambda x: x)
+        return F.struct(F.lit(name).alias("swapped"), changed.alias("changed"), model.probability(inputs).alias("score"))
+
+    variants = [variant("none", []), *[variant(f, [f]) for f in names], variant("all", names)]
+    scored = both.select("cardio", F.array(*variants).alias("v")).select("cardio", F.col("v")[0]["score"].alias("usual"), F.inline("v"))
+    scored = scored.checkpoint(eager=True)
+    flipped = (F.col("score") > 0.5) != (F.col("usual") > 0.5)
+    counts = scored.groupBy("swapped").agg(F.count_if("changed").cast("long").alias("changed"), F.count_if(flipped).cast("long").alias("flipped"))
+    return counts.join(run_metrics(scored, ["swapped"]), "swapped").select("swapped", "changed", "flipped", "accuracy", "roc_auc")
+
+
+def serving_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the trained model loses when the scorer codes its inputs, input by input.
+
+    In training, measures are capped and bands coded by frequency; the scorer caps nothing
+    and has fixed codes and a risk score of its own.
+    """
+    run = trained_run(spark, tables_dir)
+    raw = clean_checkpoint(spark, tables_dir).select("id", F.struct("*").alias("raw"))
+    return swapped_inputs(run.test.join(raw, "id"), linear_model(run.model))
+
+
+def prepare_csv(spark: SparkSession, path: str, location: str | None = None) -> DataFrame:
+    """Builds the processed table from a comma-separated export, whatever the order of its columns."""
+    location = location or job_folder(spark, "processed")
+    checkpoint_root(spark)
+    out, prep = processed_table(clean_records(read_csv(spark, path)).checkpoint(eager=True))
+    write_processed(out, prep, location)
+    return spark.read.parquet(f"{location}/table")

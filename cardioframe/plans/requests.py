@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardioframe.functions.features import age_years, risk_level
 from cardioframe.operators import scoring as sc
 from cardioframe.operators import validation as va
+from cardioframe.operators.cleaning import clean_records
+from cardioframe.operators.drift import input_drift
+from cardioframe.schema import BASIC_FEATURES, REQUEST_FIELDS
 from cardioframe.sources.requests import REQUEST_COLUMNS, read_requests as _read_requests
-from cardioframe.sources.tables import read_table
+from cardioframe.sources.tables import read_screenings, read_table
 
 DEFAULT_MODEL = 1
 RISK_LEVELS = ["low", "medium", "high", "very_high"]
@@ -101,3 +105,29 @@ def site_summary(responses: DataFrame) -> DataFrame:
 def site_risk_summary(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     responses = sc.score_requests(_read_requests(spark, tables_dir), fixed_model(spark, tables_dir, model_id), keep=["site_id"])
     return site_summary(responses)
+
+
+def request_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far requests lie from the clean screening records, input by input.
+
+    Both sides get their inputs as the scorer derives them, without capping.
+    """
+    records = clean_records(read_screenings(spark, tables_dir)).withColumn("age_years", age_years("age"))
+    inputs = sc.serving_inputs({f: F.col(f).cast("double") for f in REQUEST_FIELDS})
+    training = records.select(*[inputs[f].alias(f) for f in BASIC_FEATURES])
+    return input_drift(training, serving_features(spark, tables_dir), BASIC_FEATURES)
+
+
+def model_upgrade_impact(spark: SparkSession, tables_dir: str, old_model: int = 2, new_model: int = DEFAULT_MODEL) -> DataFrame:
+    """Valid requests per risk level under an old and a new model, with changed classes and the mean change in probability.
+
+    Requests are read and checked once; each model adds one expression to the same row.
+    """
+    old, new = (fixed_model(spark, tables_dir, m) for m in (old_model, new_model))
+    both = old.with_probability(serving_features(spark, tables_dir)).withColumnRenamed("p", "old")
+    both = new.with_probability(both).withColumnRenamed("p", "new")
+    return both.groupBy(risk_level("old").alias("old_level"), risk_level("new").alias("new_level")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if((F.col("old") > 0.5) != (F.col("new") > 0.5)).cast("long").alias("class_changes"),
+        F.avg(F.col("new") - F.col("old")).alias("mean_change"),
+    )

@@ -357,7 +357,7 @@ RULE_VIOLATIONS_SQL = """
 WITH s AS (SELECT *, age / 365 AS age_years, CASE WHEN isnan(weight) THEN NULL ELSE weight END AS w FROM screenings),
 c AS (
   SELECT count(*) AS n,
-    count(*) FILTER (WHERE age_years < 30) AS age_years_below, count(*) FILTER (WHERE age_years > 70) AS age_years_above,
+    count(*) FILTER (WHERE age_years < 30) AS age_below, count(*) FILTER (WHERE age_years > 70) AS age_above,
     count(*) FILTER (WHERE height < 140) AS height_below, count(*) FILTER (WHERE height > 200) AS height_above,
     count(*) FILTER (WHERE w < 40) AS weight_below, count(*) FILTER (WHERE w > 150) AS weight_above,
     count(*) FILTER (WHERE ap_hi < 80) AS ap_hi_below, count(*) FILTER (WHERE ap_hi > 200) AS ap_hi_above,
@@ -366,7 +366,7 @@ c AS (
   FROM s
 ),
 u AS (
-  UNPIVOT (SELECT *, age_years_below + age_years_above + height_below + height_above + weight_below + weight_above
+  UNPIVOT (SELECT *, age_below + age_above + height_below + height_above + weight_below + weight_above
                      + ap_hi_below + ap_hi_above + ap_lo_below + ap_lo_above + pressure_order AS total FROM c)
   ON COLUMNS(* EXCLUDE (n)) INTO NAME rule VALUE violations
 )

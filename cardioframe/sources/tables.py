@@ -34,14 +34,17 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Reads comma-separated screening records with a header.
 
     Columns are found by their names in the header, in any order, and cast to the
-    declared schema, by default that of raw screenings; pass ``schema="infer"`` to let
-    Spark infer types with an extra pass over the data.
+    declared schema, by default that of raw screenings; further columns are ignored and a
+    missing one is an error. An empty cell is NULL. Pass ``schema="infer"`` to let Spark
+    infer types with an extra pass over the data.
     """
     reader = spark.read.option("header", True)
     if schema == "infer":
         return reader.option("inferSchema", True).csv(path)
-    texts = reader.csv(path)
-    return texts.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in (schema or SCREENING_SCHEMA).fields])
+    texts, fields = reader.csv(path), (schema or SCREENING_SCHEMA).fields
+    if missing := [f.name for f in fields if f.name not in texts.columns]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return texts.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

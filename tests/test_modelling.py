@@ -8,7 +8,7 @@ from cardioframe.operators import modelling as md
 from cardioframe.operators.cleaning import cap_outliers, clean_records, fit_fences
 from cardioframe.operators.preparation import fit_preparation, prepare_inputs
 from cardioframe.plans import modelling
-from cardioframe.schema import FEATURES, MEASURES
+from cardioframe.schema import BAND_COLUMNS, FEATURES, MEASURES
 from cardioframe.sources.tables import read_screenings
 
 
@@ -101,7 +101,8 @@ def test_training_without_band_codes_uses_the_basic_inputs(spark, data_root):
 
 def test_saved_model_scores_every_request(spark, data_root, tmp_path):
     from cardioframe.plans import requests as req_jobs
-    from cardioframe.streaming.requests import score_request_stream
+    from cardioframe.streaming.requests import serve_saved_model
+    from oracle import normalised
 
     folder = os.path.join(data_root, "sf0.001")
     metrics = modelling.train_and_evaluate(spark, folder, str(tmp_path)).first()
@@ -116,5 +117,16 @@ def test_saved_model_scores_every_request(spark, data_root, tmp_path):
             assert 0.0 <= p <= 1.0 and r["prediction"] == (1 if p > 0.5 else 0)
         else:
             assert r["probability"] is None
-    streamed = score_request_stream(spark, folder, str(tmp_path / "stream"), model_folder=f"{tmp_path}/model").collect()
-    assert {r.request_id: r.prediction for r in streamed} == {r.request_id: r.prediction for r in rows}
+            assert r["capped"] is None
+    details = {name: {x for r in rows for x in r[name] or []} for name in ("capped", "unseen_bands")}
+    assert details["capped"] and details["capped"] <= set(MEASURES) and details["unseen_bands"] <= set(BAND_COLUMNS)
+    # The saved model answers a stream in another session, although the records it was trained on are gone.
+    tables = tmp_path / "tables"
+    spark.read.parquet(f"{folder}/requests.parquet").repartition(2).write.parquet(str(tables / "requests.parquet"))
+    md.save_model(*md.load_model(f"{tmp_path}/model", spark), f"{tmp_path}/half/model", spark)
+    half = md.newest_model(f"{tmp_path}/half/model", spark)
+    os.remove(f"{half}/{md.COMPLETE}")
+    assert md.newest_model(f"{tmp_path}/half/model", spark) is None
+    for _ in range(2):
+        served = serve_saved_model(spark.newSession(), str(tables), str(tmp_path / "stream"), str(tmp_path))
+        assert normalised(served.collect()) == normalised(rows)
