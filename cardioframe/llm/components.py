@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         low = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(low, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
         pairs = smaller.unionByName(low.select("a", F.col("least").alias("b"))).distinct().checkpoint()
-        now = pairs.agg(F.count("a"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
+        now = pairs.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
         if now == state:
             break
         state = now
