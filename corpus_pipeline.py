@@ -27,9 +27,12 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that repeat earlier ones; a document that loses all its text goes."""
-    cut = line_dedup.deduplicate_lines(docs, removed_column="removed_lines")
-    left = cut.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
-    return measured(left.drop("removed_lines"))
+    removed = "removed_lines"
+    while removed in docs.columns:
+        removed += "_"
+    cut = line_dedup.deduplicate_lines(docs, removed_column=removed)
+    left = cut.where((F.size(removed) == 0) | F.col("text").rlike(r"\S"))
+    return measured(left.drop(removed))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
