@@ -9,14 +9,19 @@ the number of columns and classes, and ``attach_stats`` checks it.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardioframe.functions.numbers import nan_to_null
 from cardioframe.operators.cleaning import Fence, capped, fit_fences, with_age_years
 from cardioframe.operators.joins import attach_stats
+from cardioframe.operators.ranking import exact_quantiles
 from cardioframe.operators.reshape import long_report, stacked
+from cardioframe.session import checkpoint_root
 
 SQRT_2PI = math.sqrt(2 * math.pi)
 
@@ -194,22 +199,43 @@ def _corr(x: Column, y: Column) -> Column:
     return F.try_divide(F.covar_samp(xm, ym), F.stddev_samp(xm) * F.stddev_samp(ym))
 
 
+def pair_sums(values: DataFrame) -> DataFrame:
+    """For each pair of columns (a, b), sums over the rows where both have a value: n, x, y, xx, yy, xy.
+
+    Each batch of rows gives all pairs at once as products of matrices, in which a missing
+    value counts as zero. One row per pair and partition leaves the scan.
+    """
+    k = len(values.columns)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((6, k, k))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) if batch.num_rows else np.zeros((0, k))
+            there = ~np.isnan(x)
+            x, there = np.where(there, x, 0.0), there.astype(np.float64)
+            total += [there.T @ there, x.T @ there, there.T @ x, (x * x).T @ there, there.T @ (x * x), x.T @ x]
+        a, b = np.triu_indices(k, 1)
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), *(pa.array(t[a, b]) for t in total)], names=["a", "b", "n", "x", "y", "xx", "yy", "xy"])
+
+    return values.mapInArrow(add_up, "a long, b long, n double, x double, y double, xx double, yy double, xy double")
+
+
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every unordered pair, over rows where both values exist.
 
-    Each row is expanded into its pairs inside the scan stage and reduced by
-    a small per-pair aggregation with map-side partial moments, which plans
-    and runs faster than one very wide aggregate. NULL when a deviation is 0
-    or fewer than two rows remain.
+    NULL when a deviation is 0 or fewer than two rows remain. A first pass finds each
+    column's mean, which is taken off all its values so that the sums keep their precision.
     """
-    df = with_age_years(df)
-    vals = {c: nan_to_null(F.col(c).cast("double")) for c in cols}
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    items = [F.struct(F.lit(i).alias("pair"), vals[a].alias("x"), vals[b].alias("y")) for i, (a, b) in enumerate(pairs)]
-    long = df.select(F.inline(F.array(*items))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    r = long.groupBy("pair").agg(_corr(F.col("x"), F.col("y")).alias("r"))
-    names = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string")
-    return names.join(r, "pair", "left").select("col_a", "col_b", "r")
+    df = with_age_years(df).select([nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
+    means = df.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    centred = df.select([(F.col(c) - F.lit(means[c] or 0.0)).alias(c) for c in cols])
+    s = pair_sums(centred).groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "x", "y", "xx", "yy", "xy")])
+    # Equal values leave only rounding errors of their squares.
+    vx, vy = (F.when(F.col(q) - F.col(t) * F.col(t) / F.col("n") > 1e-12 * F.col(q), F.col(q) - F.col(t) * F.col(t) / F.col("n")) for t, q in (("x", "xx"), ("y", "yy")))
+    r = F.when(F.col("n") > 1, (F.col("xy") - F.col("x") * F.col("y") / F.col("n")) / F.sqrt(vx) / F.sqrt(vy))
+    pairs = [(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols) if i < j]
+    names = df.sparkSession.createDataFrame(pairs, "a long, b long, col_a string, col_b string")
+    return names.join(s.select("a", "b", r.alias("r")), ["a", "b"], "left").select("col_a", "col_b", F.least(F.greatest("r", F.lit(-1.0)), F.lit(1.0)).alias("r"))
 
 
 def target_correlation(df: DataFrame, cols: list[str], label: str = "cardio") -> DataFrame:
@@ -257,26 +283,24 @@ def grouped_center(df: DataFrame, cols: list[str], label: str = "cardio") -> Dat
 def box_stats(df: DataFrame, cols: list[str], label: str = "cardio", k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers and outlier counts per column, overall (label NULL) and per class.
 
-    Quartiles come from a first aggregation; a second pass over the rows,
-    with the small quartile table broadcast, finds the whiskers inside the
-    fences and counts values outside them.
+    The rows are read once and counted by value. Quartiles, whiskers inside the fences and
+    outliers all follow from these counts.
     """
-    vals = _by_class_values(df, cols, label)
-    keys = ["column", label]
-    q = vals.groupBy(*keys).agg(F.percentile("value", [0.25, 0.5, 0.75]).alias("q"))
-    q = q.select(*keys, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    # The NULL class key stands for all rows, so it must match NULL.
+    vals = _by_class_values(df, cols, label).withColumn("_class", F.coalesce(F.col(label), F.lit(-2**31)))
+    keys = ["column", "_class"]
+    checkpoint_root(df.sparkSession)
+    counts = vals.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    q = exact_quantiles(counts, keys, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumns({"lower": F.col("q1") - k * iqr, "upper": F.col("q3") + k * iqr})
-    # The NULL class key stands for all rows, so it must match NULL.
-    q = q.withColumn("_g", F.coalesce(F.col(label), F.lit(-2**31)))
-    rows = vals.withColumn("_g", F.coalesce(F.col(label), F.lit(-2**31))).drop(label)
-    joined = attach_stats(rows, q, ["column", "_g"])
     inside = (F.col("value") >= F.col("lower")) & (F.col("value") <= F.col("upper"))
-    return joined.groupBy(*keys, "q1", "median", "q3").agg(
+    boxes = attach_stats(counts, q, keys).groupBy(*keys, "q1", "median", "q3").agg(
         F.min(F.when(inside, F.col("value"))).alias("lower_whisker"),
         F.max(F.when(inside, F.col("value"))).alias("upper_whisker"),
-        F.count_if(~inside).cast("long").alias("outliers"),
-    ).select(*keys, "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
+        F.sum(F.when(inside, 0).otherwise(F.col("n"))).alias("outliers"),
+    )
+    return boxes.select("column", F.nullif("_class", F.lit(-2**31)).alias(label), "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 
 def outlier_report(df: DataFrame, cols: list[str], k: float = 1.5, fences: dict[str, Fence] | None = None) -> DataFrame:

@@ -66,3 +66,24 @@ def running_totals(df: DataFrame, group: list[str], order: Column, values: list[
     summed = dealt.withColumns({f"before_{v}": F.coalesce(F.sum(v).over(inside), F.lit(0)) for v in values})
     joined = attach_stats(summed, offsets, [*group, "_range"])
     return joined.withColumns({f"before_{v}": F.col(f"before_{v}") + F.col(f"_offset_{v}") for v in values}).drop(*[f"_offset_{v}" for v in values])
+
+
+def exact_quantiles(counts: DataFrame, group: list[str], probabilities: dict[str, float]) -> DataFrame:
+    """Linearly interpolated quantiles of each group, one column for each named probability.
+
+    ``counts`` has one row (group, value, n) for each distinct value. Running counts tell
+    which values stand at the wanted places, so no task holds all values of a group.
+    """
+    placed = running_totals(counts, group, F.col("value"), ["n"])
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((F.col("before_n") <= place) & (place < F.col("before_n") + F.col("n")), F.col("value")))
+
+    found = []
+    for name, p in probabilities.items():
+        place = F.lit(p) * (F.col("all_n") - 1)
+        found += [at(F.floor(place)).alias(f"_low_{name}"), at(F.ceil(place)).alias(f"_high_{name}"), F.first(place - F.floor(place)).alias(f"_share_{name}")]
+    ends = placed.groupBy(*group).agg(*found)
+    return ends.select(*group, *[
+        ((1 - F.col(f"_share_{n}")) * F.col(f"_low_{n}") + F.col(f"_share_{n}") * F.col(f"_high_{n}")).alias(n) for n in probabilities
+    ])

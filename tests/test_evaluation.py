@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardioframe.operators import evaluation as ev
-from cardioframe.operators.ranking import global_rank, running_totals
+from cardioframe.operators.ranking import exact_quantiles, global_rank, running_totals
 
 # Made-up (score, label) lists with areas worked out by hand: ROC, PR from the first precision, PR from 1.
 CURVES = [
@@ -64,6 +64,15 @@ def test_global_rank_matches_sorted_order(spark):
     assert sorted(r["rank"] for r in ranked) == list(range(1, 501))
 
 
+def test_exact_quantiles_equal_percentile(spark):
+    # Made-up values: many close together, some repeated, and a group of one.
+    values = spark.range(3000).selectExpr("id % 2 AS side", "CASE WHEN id % 7 = 0 THEN 3.5 ELSE sqrt(id) / 1e6 END AS value").union(spark.sql("SELECT 5L, 1.25D"))
+    counts = values.groupBy("side", "value").agg(F.count("*").alias("n"))
+    got = exact_quantiles(counts, ["side"], {"a": 0.0, "b": 0.25, "c": 0.5, "d": 0.99, "e": 1.0})
+    want = values.groupBy("side").agg(F.percentile("value", [0.0, 0.25, 0.5, 0.99, 1.0]).alias("q"))
+    assert {r[0]: list(r)[1:] for r in got.collect()} == {r.side: pytest.approx(r.q, rel=1e-15) for r in want.collect()}
+
+
 def test_confusion_counts_sum_to_scored_rows(spark, sf001):
     df = spark.read.parquet(f"{sf001}/holdout_scores.parquet")
     c = ev.confusion_counts(df, ["run_id"]).collect()
