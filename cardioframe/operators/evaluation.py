@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardioframe.operators.joins import attach_stats
 from cardioframe.operators.ranking import running_totals
+from cardioframe.session import checkpoint_root
 
 
 def _prediction(score: Column, threshold: float) -> Column:
@@ -132,3 +134,62 @@ def curve_areas(points: DataFrame, group: list[str]) -> DataFrame:
         F.when(F.first("P") > 0, F.sum((rec - prec_rec) * (prec + prev_prec_anchor) / 2)).alias("pr_area_anchored"),
     )
     return agg
+
+
+def places(df: DataFrame, group: list[str], label: str = "cardio", score: str = "score") -> DataFrame:
+    """Where each distinct score of a group stands among the records of the other class.
+
+    Columns: the group, score, n0 and n1 (records without and with the disease), place_1 (share
+    of the healthy scored lower) and place_0 (share of the diseased scored higher); records
+    with an equal score count half.
+    """
+    counts = df.groupBy(*group, F.col(score).alias("score")).agg(
+        F.count_if(F.col(label) == 1).cast("long").alias("pos"), F.count_if(F.col(label) == 0).cast("long").alias("neg"))
+    c = running_totals(counts, group, F.col("score"), ["pos", "neg"])
+    return c.select(
+        *group, "score", F.col("all_neg").alias("n0"), F.col("all_pos").alias("n1"),
+        F.try_divide(F.col("before_neg") + F.col("neg") / 2, F.col("all_neg")).alias("place_1"),
+        F.try_divide(F.col("all_pos") - F.col("before_pos") - F.col("pos") / 2, F.col("all_pos")).alias("place_0"),
+    )
+
+
+def compare_runs(scores: DataFrame) -> DataFrame:
+    """For each pair of runs, whether one ranks their common records better than chance explains.
+
+    The area under the ROC curve is the mean place of the diseased records. Both runs score
+    the same people, so the error of the difference comes from each record's two places
+    (DeLong's test for correlated curves). Figures that lack the records they need are NULL.
+    """
+    found = scores.where(F.col("score").isNotNull() & ~F.isnan("score"))
+    a, b = (found.select("id", "cardio", F.col("run_id").alias(f"run_{x}"), F.col("score").alias(f"score_{x}")) for x in "ab")
+    checkpoint_root(scores.sparkSession)
+    runs = ["run_a", "run_b"]
+    common = a.join(b, ["id", "cardio"]).where("run_a < run_b").checkpoint()
+    for x in "ab":
+        own = places(common, runs, score=f"score_{x}").select(*runs, F.col("score").alias(f"score_{x}"), F.struct("place_0", "place_1").alias(x))
+        common = attach_stats(common, own, [*runs, f"score_{x}"])
+    sick = F.col("cardio") == 1
+    place_a, place_b = (F.when(sick, F.col(f"{x}.place_1")).otherwise(F.col(f"{x}.place_0")) for x in "ab")
+
+    def spread(who: Column) -> Column:
+        return F.try_divide(F.var_samp(F.when(who, place_a - place_b)), F.count_if(who))
+
+    sums = common.groupBy(*runs).agg(
+        F.count(F.lit(1)).alias("records"), F.avg(F.when(sick, place_a)).alias("auc_a"), F.avg(F.when(sick, place_b)).alias("auc_b"),
+        F.sqrt(spread(sick) + spread(~sick)).alias("standard_error"))
+    z = F.try_divide(F.col("auc_a") - F.col("auc_b"), F.col("standard_error"))
+    better = F.when(F.abs("z") > 1.96, F.when(F.col("auc_a") > F.col("auc_b"), F.col("run_a")).otherwise(F.col("run_b")))
+    return sums.withColumn("z", z).withColumn("better", better)
+
+
+def subgroup_quality(scores: DataFrame, traits: list[str], label: str = "cardio") -> DataFrame:
+    """Quality of each run within every subgroup of the given trait columns (texts)."""
+    keys = ["run_id", "trait", "subgroup"]
+    long = scores.select("run_id", label, "score", F.inline(F.array(*[F.struct(F.lit(t).alias("trait"), F.col(t).alias("subgroup")) for t in traits])))
+    sick, positive = F.col(label) == 1, F.col("score") > 0.5
+    sums = long.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(sick).cast("long").alias("diseased"), F.avg("score").alias("mean_score"),
+        F.try_divide(F.count_if(sick & positive), F.count_if(sick)).alias("sensitivity"),
+        F.try_divide(F.count_if(~sick & ~positive), F.count_if(~sick)).alias("specificity"))
+    areas = curve_areas(curve_points(long, keys, label), keys).select(*keys, "roc_auc")
+    return sums.join(areas, keys)

@@ -229,7 +229,8 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 
 
 def preview_rows(df: DataFrame, n: int = 10, order_by: str = "id") -> DataFrame:
-    """The first ``n`` rows by key with their rank: a distributed top-k, then a rank over k rows."""
+    """The first ``n`` rows by key with their rank, vectors left out: a distributed top-k, then a rank over k rows."""
+    df = project_columns(df)
     top = df.orderBy(F.col(order_by).asc_nulls_last()).limit(n)
     w = Window.orderBy(F.col(order_by).asc_nulls_last(), *[F.col(c) for c in df.columns if c != order_by])
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *df.columns)

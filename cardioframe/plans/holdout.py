@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from cardioframe.operators import evaluation as ev
 from cardioframe.operators.calibration import calibrate
+from cardioframe.operators.cleaning import clean_records, with_age_years
+from cardioframe.operators.derive import derive_features
 from cardioframe.session import job_folder
-from cardioframe.sources.tables import read_table
+from cardioframe.sources.tables import read_screenings, read_table
 
 RUN = ["run_id"]
 
@@ -52,6 +54,20 @@ def calibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calibrate(_scores(spark, tables_dir))
 
 
+def compare_scoring_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether one run ranks the held-out records better than another, for every pair of runs."""
+    return ev.compare_runs(read_table(spark, tables_dir, "holdout_scores"))
+
+
+def subgroup_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each run by sex and by age, pressure and BMI band; ids without a clean record form a subgroup."""
+    traits = ["gender", "age_group", "bp_category", "bmi_category"]
+    records = derive_features(with_age_years(clean_records(read_screenings(spark, tables_dir)))).select("id", *[F.col(t).cast("string").alias(t) for t in traits])
+    scores = read_table(spark, tables_dir, "holdout_scores").where(F.col("score").isNotNull() & ~F.isnan("score"))
+    known = scores.join(records, "id", "left").fillna("not_clean", traits)
+    return ev.subgroup_quality(known, traits)
+
+
 def run_metrics(scores: DataFrame, group: list[str]) -> DataFrame:
     """Six metrics and the confusion counts per group."""
     scores = scores.where(F.col("score").isNotNull())

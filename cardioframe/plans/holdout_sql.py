@@ -4,6 +4,8 @@ The texts read a relation of (run_id, cardio, score) rows; ``metrics_sql``
 states the same metrics for any such relation.
 """
 
+from cardioframe.plans.screening_sql import DERIVED_FEATURES_SQL
+
 # Confusion counts per run at the 0.5 threshold, scored rows only.
 CONFUSION_COUNTS_SQL = """
 SELECT run_id,
@@ -127,3 +129,45 @@ SELECT run_id, score, CAST(n AS BIGINT) AS rows, d / n::DOUBLE AS observed,
   (SELECT max(share) FROM least WHERE least.run_id = c.run_id AND least.last = c.i) AS calibrated
 FROM c
 """
+
+COMPARE_SCORING_RUNS_SQL = """
+WITH s AS (
+  SELECT a.run_id AS run_a, b.run_id AS run_b, a.cardio, a.score AS sa, b.score AS sb
+  FROM holdout_scores a JOIN holdout_scores b ON a.id = b.id AND a.cardio = b.cardio AND a.run_id < b.run_id
+  WHERE a.score IS NOT NULL AND b.score IS NOT NULL AND NOT isnan(a.score) AND NOT isnan(b.score)
+), p AS (
+  SELECT run_a, run_b, cardio,
+    (count(*) FILTER (WHERE cardio = 0) OVER la - count(*) FILTER (WHERE cardio = 0) OVER ea / 2.0) / count(*) FILTER (WHERE cardio = 0) OVER w AS a1,
+    (count(*) FILTER (WHERE cardio = 0) OVER lb - count(*) FILTER (WHERE cardio = 0) OVER eb / 2.0) / count(*) FILTER (WHERE cardio = 0) OVER w AS b1,
+    1 - (count(*) FILTER (WHERE cardio = 1) OVER la - count(*) FILTER (WHERE cardio = 1) OVER ea / 2.0) / count(*) FILTER (WHERE cardio = 1) OVER w AS a0,
+    1 - (count(*) FILTER (WHERE cardio = 1) OVER lb - count(*) FILTER (WHERE cardio = 1) OVER eb / 2.0) / count(*) FILTER (WHERE cardio = 1) OVER w AS b0
+  FROM s WINDOW w AS (PARTITION BY run_a, run_b), la AS (PARTITION BY run_a, run_b ORDER BY sa), lb AS (PARTITION BY run_a, run_b ORDER BY sb),
+    ea AS (PARTITION BY run_a, run_b, sa), eb AS (PARTITION BY run_a, run_b, sb)
+), t AS (
+  SELECT run_a, run_b, count(*) AS records, avg(a1) FILTER (WHERE cardio = 1) AS auc_a, avg(b1) FILTER (WHERE cardio = 1) AS auc_b,
+    sqrt(var_samp(a1 - b1) FILTER (WHERE cardio = 1) / count(*) FILTER (WHERE cardio = 1)
+      + var_samp(a0 - b0) FILTER (WHERE cardio = 0) / count(*) FILTER (WHERE cardio = 0)) AS standard_error
+  FROM p GROUP BY ALL
+)
+SELECT *, (auc_a - auc_b) / standard_error AS z,
+  CASE WHEN abs((auc_a - auc_b) / standard_error) > 1.96 THEN CASE WHEN auc_a > auc_b THEN run_a ELSE run_b END END AS better
+FROM t
+"""
+
+SUBGROUP_PERFORMANCE_SQL = f"""
+WITH f AS ({DERIVED_FEATURES_SQL}),
+s AS (SELECT h.run_id, h.cardio, h.score, f.* EXCLUDE (cardio) FROM holdout_scores h LEFT JOIN f ON h.id = f.id WHERE h.score IS NOT NULL AND NOT isnan(h.score)),
+l AS (
+  SELECT run_id, cardio, score, unnest(['gender', 'age_group', 'bp_category', 'bmi_category']) AS trait,
+    coalesce(unnest([CAST(gender AS VARCHAR), age_group, bp_category, bmi_category]), 'not_clean') AS subgroup
+  FROM s
+), p AS (
+  SELECT *, count(*) FILTER (WHERE cardio = 0) OVER (PARTITION BY run_id, trait, subgroup ORDER BY score)
+    - count(*) FILTER (WHERE cardio = 0) OVER (PARTITION BY run_id, trait, subgroup, score) / 2.0 AS below
+  FROM l
+)
+SELECT run_id, trait, subgroup, count(*) AS rows, count(*) FILTER (WHERE cardio = 1) AS diseased, avg(score) AS mean_score,
+  avg(CAST(score > 0.5 AS INT)) FILTER (WHERE cardio = 1) AS sensitivity, avg(CAST(score <= 0.5 AS INT)) FILTER (WHERE cardio = 0) AS specificity,
+  CASE WHEN min(cardio) < max(cardio) THEN avg(below) FILTER (WHERE cardio = 1) / count(*) FILTER (WHERE cardio = 0) END AS roc_auc
+FROM p GROUP BY ALL
+"""

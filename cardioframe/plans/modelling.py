@@ -256,11 +256,10 @@ def fixed_model(spark: SparkSession, tables_dir: str, model_id: int) -> LinearMo
     return load_linear_model(read_table(spark, tables_dir, "model_terms"), model_id)
 
 
-def predict_fixed_model(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_FIXED_MODEL) -> DataFrame:
-    """Scores clean, uncapped records with a stored linear model; rows with a missing input are left out."""
+def scored_records(spark: SparkSession, tables_dir: str, model: LinearModel) -> DataFrame:
+    """Clean, uncapped records with the model's inputs and ``score``; rows with a missing input are left out."""
     from cardioframe.functions.numbers import nan_to_null
 
-    model = fixed_model(spark, tables_dir, model_id)
     rows = clean_records(read_screenings(spark, tables_dir))
     values = {f: nan_to_null(F.col(f).cast("double")) for f in REQUEST_FIELDS if f != "age_years"}
     values["age_years"] = F.col("age") / 365
@@ -269,9 +268,13 @@ def predict_fixed_model(spark: SparkSession, tables_dir: str, model_id: int = DE
     complete = F.lit(True)
     for f in model.features:
         complete = complete & F.col(f).isNotNull() & ~F.isnan(F.col(f))
-    score = model.probability({f: F.col(f) for f in model.features})
-    return staged.where(complete).select("id", "cardio", score.alias("score"),
-                                         F.when(score > 0.5, 1).otherwise(0).alias("prediction"))
+    return staged.where(complete).withColumn("score", model.probability({f: F.col(f) for f in model.features}))
+
+
+def predict_fixed_model(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_FIXED_MODEL) -> DataFrame:
+    """Scores clean, uncapped records with a stored linear model; rows with a missing input are left out."""
+    scored = scored_records(spark, tables_dir, fixed_model(spark, tables_dir, model_id))
+    return scored.select("id", "cardio", "score", F.when(F.col("score") > 0.5, 1).otherwise(0).alias("prediction"))
 
 
 def evaluate_fixed_model(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_FIXED_MODEL) -> DataFrame:

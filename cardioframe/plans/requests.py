@@ -14,7 +14,10 @@ from cardioframe.operators import scoring as sc
 from cardioframe.operators import validation as va
 from cardioframe.operators.cleaning import clean_records
 from cardioframe.operators.drift import input_drift
+from cardioframe.operators.ranking import running_totals
+from cardioframe.plans.modelling import scored_records
 from cardioframe.schema import BASIC_FEATURES, REQUEST_FIELDS
+from cardioframe.session import checkpoint_root
 from cardioframe.sources.requests import REQUEST_COLUMNS, read_requests as _read_requests
 from cardioframe.sources.tables import read_screenings, read_table
 
@@ -131,3 +134,25 @@ def model_upgrade_impact(spark: SparkSession, tables_dir: str, old_model: int =
         F.count_if((F.col("old") > 0.5) != (F.col("new") > 0.5)).cast("long").alias("class_changes"),
         F.avg(F.col("new") - F.col("old")).alias("mean_change"),
     )
+
+
+def rank_among_peers(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """How each valid request's risk compares with screened people of the same sex and age in whole years.
+
+    The scores that requests ask about join the counts of the records' scores; running counts
+    over both then tell how many peers lie below each of them.
+    """
+    model = fixed_model(spark, tables_dir, model_id)
+    checkpoint_root(spark)
+    peer = [F.col("gender").cast("int").alias("sex"), F.floor("age_years").alias("years")]
+    # Stored once: bodies are costly to parse, and their scores are needed twice.
+    asked = model.with_probability(serving_features(spark, tables_dir)).select("request_id", *peer, F.col("p").alias("score")).checkpoint()
+    records = scored_records(spark, tables_dir, model).select(*peer, "score", F.lit(1).alias("peers"), F.col("cardio").alias("diseased"))
+    both = records.unionByName(asked.select("sex", "years", "score", F.lit(0).alias("peers"), F.lit(0).alias("diseased")))
+    counts = both.groupBy("sex", "years", "score").agg(F.sum("peers").alias("peers"), F.sum("diseased").alias("diseased"))
+    placed = running_totals(counts, ["sex", "years"], F.col("score"), ["peers", "diseased"])
+    return asked.join(placed, ["sex", "years", "score"]).select(
+        "request_id", F.col("score").alias("has_disease"), F.col("all_peers").alias("peers"),
+        F.try_divide(100 * (F.col("before_peers") + F.col("peers") / 2), F.col("all_peers")).alias("percentile"),
+        F.try_divide(100.0 * F.col("all_diseased"), F.col("all_peers")).alias("diseased_percent"),
+    )

@@ -15,7 +15,7 @@ CASES = {
         "capping_effect", "disease_rate_by_pressure_band"]},
     **{n: (getattr(holdout, n), getattr(holdout_sql, n.upper() + "_SQL")) for n in [
         "confusion_matrix", "classification_metrics", "ranking_metrics", "roc_curve", "pr_curve", "curve_auc",
-        "write_metrics", "calibrate_scores"]},
+        "write_metrics", "calibrate_scores", "compare_scoring_runs", "subgroup_performance"]},
     **{n: (getattr(modelling, n), getattr(modelling_sql, n.upper() + "_SQL")) for n in [
         "prepare_screenings", "load_or_prepare", "standardize_features", "describe_features", "distinct_counts",
         "stage_funnel", "feature_manifest", "feature_importance", "predict_fixed_model", "evaluate_fixed_model",

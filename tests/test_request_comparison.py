@@ -67,3 +67,25 @@ def test_upgrade_impact_counts_each_request_once(spark, data_root):
         assert r.mean_change == pytest.approx(sum(new[i].probability.has_disease - old[i].probability.has_disease for i in own) / len(own))
     same = jobs.model_upgrade_impact(spark, folder, 1, 1).collect()
     assert all(r.old_level == r.new_level and r.class_changes == 0 and r.mean_change == 0 for r in same)
+
+
+def test_peers_are_records_of_the_same_sex_and_age(spark, data_root):
+    from cardioframe.plans.modelling import scored_records
+
+    folder = os.path.join(data_root, "sf0.001")
+    records = scored_records(spark, folder, jobs.fixed_model(spark, folder)).collect()
+    asked = {r.request_id: r for r in jobs.serving_features(spark, folder).collect()}
+    rows = jobs.rank_among_peers(spark, folder).collect()
+    assert sorted(r.request_id for r in rows) == sorted(asked)
+    lonely = 0
+    for r in rows:
+        own = asked[r.request_id]
+        peers = [x for x in records if (x.gender, int(x.age_years)) == (own.gender, int(own.age_years))]
+        assert r.peers == len(peers)
+        if peers:
+            below = sum(x.score < r.has_disease for x in peers) + sum(x.score == r.has_disease for x in peers) / 2
+            assert (r.percentile, r.diseased_percent) == pytest.approx((100 * below / len(peers), 100 * sum(x.cardio for x in peers) / len(peers)))
+        else:
+            lonely += 1
+            assert r.percentile is None and r.diseased_percent is None
+    assert lonely
