@@ -135,9 +135,13 @@ def search(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
                         column.append(value)
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out], names=["query_id", "vec_id", "score"])
 
-    index = blocks(candidates, INDEX_BLOCK)
+    # Every block of queries meets every block of the index: few, large rows on both sides. Index
+    # blocks are dealt over all tasks, and each task gets its own copy of the queries.
+    tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    index = blocks(candidates, INDEX_BLOCK).withColumn("task", F.pmod(F.xxhash64("block"), F.lit(tasks)).cast("int"))
     asked = blocks(queries, QUERY_BLOCK).select(F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"), "width")
-    # Every block of queries meets every block of the index: few, large rows on both sides.
-    met = index.join(asked, "width").mapInArrow(best, "query_id long, vec_id long, score long")
+    copied = asked.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    met = index.repartition(tasks, "width", "task").join(copied.repartition(tasks, "width", "task"), ["width", "task"])
+    met = met.mapInArrow(best, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
