@@ -9,7 +9,7 @@ far each occurrence agrees with another one.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -152,9 +152,8 @@ def extents(lefts: list[bytes], rights: list[bytes], window: int) -> list[tuple[
     return [(a, b) for a, b in found]
 
 
-def compare_contexts(contexts: DataFrame, window: int, *keys: str) -> DataFrame:
-    """The extents of all places, found among those with the same gram and ``keys``."""
-    keys = ("gram", *keys)
+def compare_contexts(contexts: DataFrame, window: int) -> DataFrame:
+    """The extents of all places, found among those with the same gram."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("gram", pa.int64()), ("context", pa.int64()), ("before", pa.int32()), ("after", pa.int32())])
@@ -168,58 +167,68 @@ def compare_contexts(contexts: DataFrame, window: int, *keys: str) -> DataFrame:
             ]
 
         group: dict[int, dict] = {}
-        key = None
+        gram = None
         for batch in batches:
             out = []
             for row in batch.to_pylist():
-                if (own := [row[k] for k in keys]) != key:
+                if row["gram"] != gram:
                     out += solved(group)
-                    key, group = own, {}
+                    gram, group = row["gram"], {}
                 group[row["context"]] = row
             yield pa.RecordBatch.from_pylist(out, schema)
         yield pa.RecordBatch.from_pylist(solved(group), schema)
 
-    return contexts.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, EXTENTS)
+    return contexts.repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, EXTENTS)
+
+
+def recurring(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows that agree with another row in all ``keys``."""
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*keys)
+    return rows.join(counts, list(keys), "left_semi")
 
 
 def compare_large_groups(contexts: DataFrame, window: int, work: Workspace) -> DataFrame:
     """The extents of places whose gram has more surroundings than one comparison takes.
 
-    The windows around a place are told apart by how many bytes of them lie before it. Those
-    with ``low`` to ``high`` bytes share a core, and two places can only have one of them in
-    common if their cores are equal. So each group is split by halves of that range and by
-    core until it is small enough to sort, or all its places agree in the whole range.
+    The windows around a place are told apart by how many bytes of them lie before it, and
+    counted by their hashes, so no task needs a whole group. To count few of them, they are
+    dealt into ranges first. All windows of a range share a core and lie within a span. No
+    window recurs if the core does not, all do if the span does, and only what is between
+    is tried one by one, once for each different span.
     """
-    size = F.lit(window)
-    found, step = [], 0
-    ranged = contexts.withColumn("low", F.lit(0)).withColumn("high", F.lit(window - GRAM))
-    while True:
-        middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
-        halves = F.array(F.struct(F.col("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high")))
-        ranged = ranged.withColumn("half", F.explode(halves)).select("gram", "context", "copies", "left", "right", "half.*")
-
-        def around(before: str, after: str) -> Column:
-            return F.xxhash64(F.substring("left", F.lit(1), F.col(before)), F.substring("right", F.lit(1), size - F.col(after)))
-
-        # A place too close to an end of its text has no window of the range.
-        whole = (F.length("left") >= F.col("low")) & (F.length("right") >= size - F.col("high")) & (F.length("left") + F.length("right") >= size)
-        ranged = ranged.where(whole).withColumn("core", around("low", "high")).withColumn("span", around("high", "low"))
-        ranged = work.stored(ranged, f"ranges-{step}")
-        keys = ["gram", "low", "high", "core"]
-        groups = ranged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), (F.min("span") == F.max("span")).alias("equal")).where("n > 1")
-        grouped = work.stored(ranged.join(groups, keys), f"groups-{step}")
-        work.drop(f"ranges-{step}", f"groups-{step - 1}")
-
-        equal = grouped.where("equal").select(
-            "gram", "context", F.least(F.length("left"), F.col("high")).alias("before"), F.least(F.length("right"), size - F.col("low")).alias("after")
-        )
-        sorted_out = compare_contexts(grouped.where(~F.col("equal") & (F.col("n") <= GROUP)).select("gram", "context", "copies", "left", "right", "low", "core"), window, "low", "core")
-        found.append(work.stored(equal.unionByName(sorted_out), f"extents-{step}"))
-        ranged = grouped.where(~F.col("equal") & (F.col("n") > GROUP)).drop("core", "span", "n", "equal")
-        if ranged.isEmpty():
-            work.drop(f"groups-{step}")
-            return reduce(DataFrame.unionByName, found).groupBy("gram", "context").agg(F.max("before").alias("before"), F.max("after").alias("after"))
-        step += 1
+    last = window - GRAM
+    width = isqrt(last) + 1
+    key = ["gram", "context"]
+
+    def around(before: int | Column, after: int | Column) -> Column:
+        """Hash of so many bytes before and after the place; NULL where its text ends earlier."""
+        before, after = (n if isinstance(n, Column) else F.lit(n) for n in (before, after))
+        whole = (F.length("left") >= before) & (F.length("right") >= after)
+        return F.when(whole, F.xxhash64(F.substring("left", F.lit(1), before), F.substring("right", F.lit(1), after)))
+
+    def part(low: int) -> Column:
+        high = min(low + width - 1, last)
+        return F.struct(F.lit(low).alias("low"), F.lit(high).alias("high"), around(low, window - high).alias("core"), around(high, window - low).alias("span"))
+
+    texts = work.stored(contexts, "surroundings")
+    ranges = texts.select(*key, F.inline(F.array(*[part(low) for low in range(0, last + 1, width)]))).where("core IS NOT NULL")
+    ranges = work.stored(ranges, "ranges")
+    whole = recurring(ranges.where("span IS NOT NULL"), "gram", "low", "span").groupBy(*key).agg(F.min("low").alias("least"), F.max("high").alias("most"))
+    whole = work.stored(whole, "whole")
+
+    # A span that its text cuts short is like no other.
+    spans = ranges.groupBy("gram", "low", "high", "core", F.coalesce("span", "context").alias("span")).agg(F.min("context").alias("context"))
+    parts = recurring(spans, "gram", "low", "core").groupBy(*key).agg(F.collect_list(F.struct("low", "high")).alias("parts"))
+
+    def windows(part: Column) -> Column:
+        return F.transform(F.sequence(part["low"], part["high"]), lambda at: F.struct(at.alias("at"), around(at, window - at).alias("bytes")))
+
+    tried = texts.join(parts, key).select(*key, F.inline(F.flatten(F.transform("parts", windows)))).where("bytes IS NOT NULL")
+    found = recurring(work.stored(tried, "windows"), "gram", "at", "bytes").select(*key, F.col("at").alias("least"), F.col("at").alias("most"))
+    reach = found.unionByName(whole).groupBy(*key).agg(F.max("most").alias("before"), (window - F.min("least")).alias("after"))
+    reach = work.stored(reach, "large-extents")
+    work.drop("surroundings", "ranges", "whole", "windows")
+    return reach
 
 
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
@@ -245,7 +254,7 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
         same = (places["text_key"] == docs["text_key"]) & places["doc_id"].eqNullSafe(docs["doc_id"])
         return cut_contexts(docs.join(places, same).select("text", "places"))
 
-    partly = compare_contexts(surroundings(several.where(F.col("n") <= GROUP)), window)
+    partly = work.stored(compare_contexts(surroundings(several.where(F.col("n") <= GROUP)), window), "extents")
     large = several.where(F.col("n") > GROUP)
     if not large.isEmpty():
         partly = partly.unionByName(compare_large_groups(surroundings(large), window, work))
@@ -253,7 +262,7 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     reach = whole.unionByName(partly).select("gram", "context", F.col("before").alias("back"), F.col("after").alias("on"))
     spans = found.join(reach, ["gram", "context"]).select("text_key", "doc_id", (F.col("at") - F.col("back")).alias("start"), (F.col("at") + F.col("on")).alias("end"))
     spans = work.stored(spans.distinct().groupBy("text_key", "doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")), "spans")
-    work.drop("anchors", "contexts", "several")
+    work.drop("anchors", "contexts", "several", "extents", "large-extents")
     return spans
 
 
