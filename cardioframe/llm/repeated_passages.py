@@ -28,7 +28,7 @@ GRAM = 128
 GROUP = 4096
 
 ANCHORS = "text_key long, doc_id long, at long, gram long, context long, before int, after int"
-CONTEXTS = "gram long, context long, copies long, left binary, right binary"
+CONTEXTS = "gram long, n long, context long, copies long, left binary, right binary"
 EXTENTS = "gram long, context long, before int, after int"
 
 
@@ -99,13 +99,14 @@ def cut_contexts(places: DataFrame) -> DataFrame:
     """The text after each place, and the reversed text before it."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("gram", pa.int64()), ("context", pa.int64()), ("copies", pa.int64()), ("left", pa.binary()), ("right", pa.binary())])
+        keys = [("gram", pa.int64()), ("n", pa.int64()), ("context", pa.int64()), ("copies", pa.int64())]
+        schema = pa.schema([*keys, ("left", pa.binary()), ("right", pa.binary())])
         for batch in batches:
             for i in range(batch.num_rows):
                 text = batch.column("text")[i].as_py().encode()
                 rows = [
                     {
-                        "gram": p["gram"], "context": p["context"], "copies": p["copies"],
+                        "gram": p["gram"], "n": p["n"], "context": p["context"], "copies": p["copies"],
                         "left": text[p["at"] - p["before"] : p["at"]][::-1], "right": text[p["at"] : p["at"] + p["after"]],
                     }
                     for p in batch.column("places")[i].as_py()
@@ -210,8 +211,7 @@ def compare_large_groups(contexts: DataFrame, window: int, work: Workspace) -> D
         high = min(low + width - 1, last)
         return F.struct(F.lit(low).alias("low"), F.lit(high).alias("high"), around(low, window - high).alias("core"), around(high, window - low).alias("span"))
 
-    texts = work.stored(contexts, "surroundings")
-    ranges = texts.select(*key, F.inline(F.array(*[part(low) for low in range(0, last + 1, width)]))).where("core IS NOT NULL")
+    ranges = contexts.select(*key, F.inline(F.array(*[part(low) for low in range(0, last + 1, width)]))).where("core IS NOT NULL")
     ranges = work.stored(ranges, "ranges")
     whole = recurring(ranges.where("span IS NOT NULL"), "gram", "low", "span").groupBy(*key).agg(F.min("low").alias("least"), F.max("high").alias("most"))
     whole = work.stored(whole, "whole")
@@ -223,11 +223,11 @@ def compare_large_groups(contexts: DataFrame, window: int, work: Workspace) -> D
     def windows(part: Column) -> Column:
         return F.transform(F.sequence(part["low"], part["high"]), lambda at: F.struct(at.alias("at"), around(at, window - at).alias("bytes")))
 
-    tried = texts.join(parts, key).select(*key, F.inline(F.flatten(F.transform("parts", windows)))).where("bytes IS NOT NULL")
+    tried = contexts.join(parts, key).select(*key, F.inline(F.flatten(F.transform("parts", windows)))).where("bytes IS NOT NULL")
     found = recurring(work.stored(tried, "windows"), "gram", "at", "bytes").select(*key, F.col("at").alias("least"), F.col("at").alias("most"))
     reach = found.unionByName(whole).groupBy(*key).agg(F.max("most").alias("before"), (window - F.min("least")).alias("after"))
     reach = work.stored(reach, "large-extents")
-    work.drop("surroundings", "ranges", "whole", "windows")
+    work.drop("ranges", "whole", "windows")
     return reach
 
 
@@ -244,25 +244,27 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     contexts = work.stored(contexts, "contexts")
 
     # Equal surroundings: every window around the anchor is repeated.
-    whole = contexts.where((F.col("copies") > 1) & (F.col("before") + F.col("after") >= window)).select("gram", "context", "before", "after")
+    copied = contexts.where((F.col("copies") > 1) & (F.col("before") + F.col("after") >= window)).select("gram", "context", "before", "after")
+    copied = work.stored(copied, "copied")
     # Equal grams in different surroundings: the texts must be compared.
-    several = work.stored(contexts.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "several")
-    place = F.struct("gram", "context", "copies", "before", "after", "sample.at")
-
-    def surroundings(grams: DataFrame) -> DataFrame:
-        places = contexts.join(grams.select("gram"), "gram").groupBy("sample.text_key", "sample.doc_id").agg(F.collect_list(place).alias("places"))
-        same = (places["text_key"] == docs["text_key"]) & places["doc_id"].eqNullSafe(docs["doc_id"])
-        return cut_contexts(docs.join(places, same).select("text", "places"))
-
-    partly = work.stored(compare_contexts(surroundings(several.where(F.col("n") <= GROUP)), window), "extents")
-    large = several.where(F.col("n") > GROUP)
+    several = contexts.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    place = F.struct("gram", "n", "context", "copies", "before", "after", "sample.at")
+    places = contexts.join(several, "gram").groupBy("sample.text_key", "sample.doc_id").agg(F.collect_list(place).alias("places"))
+    places = work.stored(places, "places")
+    work.drop("contexts")
+    same = (places["text_key"] == docs["text_key"]) & places["doc_id"].eqNullSafe(docs["doc_id"])
+    surroundings = work.stored(cut_contexts(docs.join(places, same).select("text", "places")), "surroundings")
+    work.drop("places")
+
+    partly = work.stored(compare_contexts(surroundings.where(F.col("n") <= GROUP), window), "extents")
+    large = surroundings.where(F.col("n") > GROUP)
     if not large.isEmpty():
-        partly = partly.unionByName(compare_large_groups(surroundings(large), window, work))
+        partly = partly.unionByName(compare_large_groups(large, window, work))
 
-    reach = whole.unionByName(partly).select("gram", "context", F.col("before").alias("back"), F.col("after").alias("on"))
+    reach = copied.unionByName(partly).select("gram", "context", F.col("before").alias("back"), F.col("after").alias("on"))
     spans = found.join(reach, ["gram", "context"]).select("text_key", "doc_id", (F.col("at") - F.col("back")).alias("start"), (F.col("at") + F.col("on")).alias("end"))
     spans = work.stored(spans.distinct().groupBy("text_key", "doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")), "spans")
-    work.drop("anchors", "contexts", "several", "extents", "large-extents")
+    work.drop("anchors", "copied", "surroundings", "extents", "large-extents")
     return spans
 
 
