@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -339,6 +340,46 @@ def compare_input_sets(spark: SparkSession, tables_dir: str, folder: str | None
     return spark.read.parquet(f"{folder}/comparison")
 
 
+#: A new model must rank test records better by more than this to replace the one in service.
+LEAST_GAIN = 1e-5
+
+
+def retrain_and_promote(spark: SparkSession, tables_dir: str, folder: str | None = None, first_model: int = 1) -> DataFrame:
+    """Trains on the current records and puts the new model into service if it ranks the test records better.
+
+    The model in service is the newest in ``folder``, where ``serve_saved_model`` finds it as
+    well; before the first promotion it is the stored linear model ``first_model``. Both are
+    tested on the same records, each with its own preparation. One row for each model.
+
+    The comparison is kept under ``folder/comparisons``. Publishing comes last and takes one
+    step, so a run that fails changes nothing. Replaced models stay in ``folder/model``: delete
+    the newest version there to return to the one before. Without ``folder``, all runs on the
+    same tables share one in the checkpoint folder.
+    """
+    if folder is None:
+        folder = f"{checkpoint_root(spark)}/cardioframe/service-{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
+    run = trained_run(spark, tables_dir)
+
+    if md.newest_model(f"{folder}/model", spark):
+        model, own_prep = md.load_model(f"{folder}/model", spark)
+        scored = md.predict(model, prepare_inputs(_split_clean(spark, tables_dir)[1], own_prep))
+    else:
+        scored = scored_records(spark, tables_dir, fixed_model(spark, tables_dir, first_model)).join(run.test.select("id"), "id", "left_semi")
+    present = run_metrics(scored.select("id", "cardio", "score", F.lit(1).alias("_all")).checkpoint(eager=True), ["_all"])
+
+    both = present.select(F.lit("in_service").alias("model"), "*").unionByName(run.metrics.select(F.lit("retrained").alias("model"), "*"), allowMissingColumns=True)
+    measured = both.select("model", (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("test_rows"), "accuracy", "roc_auc").collect()
+    auc = {row["model"]: row["roc_auc"] for row in measured}
+    # Without both labels among the test rows there is no area, and nothing to prefer the new model for.
+    better = None not in (auc.get("in_service"), auc.get("retrained")) and auc["retrained"] > auc["in_service"] + LEAST_GAIN
+    rows = [(*row, (row["model"] == "retrained") == better) for row in measured]
+    comparison = f"{folder}/comparisons/{time.time_ns():020d}"
+    write_parquet(spark.createDataFrame(rows, "model string, test_rows long, accuracy double, roc_auc double, promoted boolean").coalesce(1), comparison)
+    if better:
+        md.save_model(run.model, run.prep, f"{folder}/model", spark)
+    return spark.read.parquet(comparison)
+
+
 def swapped_inputs(test: DataFrame, model: LinearModel) -> DataFrame:
     """Quality on processed test rows when inputs take the values that the scorer derives.
 

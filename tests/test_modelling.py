@@ -1,7 +1,9 @@
 """Laws of the split, capping, fitting, persistence and preparation jobs."""
 
 import os
+from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardioframe.operators import modelling as md
@@ -130,3 +132,48 @@ def test_saved_model_scores_every_request(spark, data_root, tmp_path):
     for _ in range(2):
         served = serve_saved_model(spark.newSession(), str(tables), str(tmp_path / "stream"), str(tmp_path))
         assert normalised(served.collect()) == normalised(rows)
+
+
+def test_retraining_promotes_a_better_model_once(spark, data_root, tmp_path, monkeypatch):
+    folder = os.path.join(data_root, "sf0.001")
+    service = f"{tmp_path}/service"
+    small_search = partial(md.tune_model, folds=2, reg_params=[0.01], elastic_nets=[0.0])
+    monkeypatch.setattr(md, "tune_model", small_search)
+    expected = modelling.trained_run(spark, folder).metrics.first()
+
+    def failing(*args):
+        raise OSError("storage is full")
+
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(md.files, "mark", failing)
+        # A model in service that ranks at random, so that the new one is better.
+        broken.setattr(modelling, "scored_records", lambda *args: records_at_random(spark, folder))
+        modelling.retrain_and_promote(spark, folder, service)
+    assert md.newest_model(f"{service}/model", spark) is None
+
+    with monkeypatch.context() as weak:
+        weak.setattr(modelling, "scored_records", lambda *args: records_at_random(spark, folder))
+        first = {r["model"]: r for r in modelling.retrain_and_promote(spark, folder, service).collect()}
+    assert first["retrained"]["promoted"] and not first["in_service"]["promoted"]
+    assert first["retrained"]["test_rows"] == first["in_service"]["test_rows"] > 0
+    assert abs(first["retrained"]["roc_auc"] - expected["roc_auc"]) < 1e-6 and abs(first["retrained"]["accuracy"] - expected["accuracy"]) < 1e-6
+
+    published = md.newest_model(f"{service}/model", spark)
+    second = {r["model"]: r for r in modelling.retrain_and_promote(spark, folder, service).collect()}
+    assert second["in_service"]["promoted"] and not second["retrained"]["promoted"]
+    assert abs(second["in_service"]["roc_auc"] - first["retrained"]["roc_auc"]) < 1e-6
+    assert md.newest_model(f"{service}/model", spark) == published
+    assert len(os.listdir(f"{service}/comparisons")) == 3
+
+
+def test_retraining_starts_from_the_stored_linear_model(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(md, "tune_model", partial(md.tune_model, folds=2, reg_params=[0.01], elastic_nets=[0.0]))
+    rows = {r["model"]: r for r in modelling.retrain_and_promote(spark, odd, str(tmp_path)).collect()}
+    assert rows["in_service"]["test_rows"] == rows["retrained"]["test_rows"]
+    assert rows["in_service"]["promoted"] != rows["retrained"]["promoted"]
+    assert (md.newest_model(f"{tmp_path}/model", spark) is not None) == rows["retrained"]["promoted"]
+
+
+def records_at_random(spark, folder):
+    rows = clean_records(read_screenings(spark, folder))
+    return rows.select("id", "cardio", (F.abs(F.xxhash64("id")) % 1000 / 1000).alias("score"))
