@@ -102,14 +102,34 @@ def test_account_numbers_before_other_capitals(spark):
     assert pii.mask_personal_data(df).where("doc_id = 0").first().text == "IBAN [IBAN] BIC COBADEFFXXX"
 
 
-def test_quality_measures(docs, texts):
+def test_quality_measures_and_verdict(spark, texts):
+    # Made-up texts of 120 or 200 words, in which one passage comes twice.
+    names = [f"w{i}#" for i in range(200)]
+    repeating = [" ".join([*names[:n], *names[: 120 - n], *names[n : 2 * n - 120]]) for n in (70, 90, 95, 100, 112)]
+    repeating += [" ".join([*names[:n], *names[:n], *names[n : 200 - n]]) for n in (9, 10, 40, 45, 50, 51)]
+    texts = [*texts, *repeating]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    verdicts = set()
     for r in quality.judge(docs).collect():
         text = texts[r.doc_id] or ""
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
-        windows = Counter(tuple(words[i : i + 3]) for i in range(len(words) - 2))
-        again = {i + k for i in range(len(words) - 2) if windows[tuple(words[i : i + 3])] > 1 for k in range(3)}
+
+        def again(size, words=words):
+            windows = Counter(tuple(words[i : i + size]) for i in range(len(words) - size + 1))
+            return {i + k for i in range(len(words) - size + 1) if windows[tuple(words[i : i + size])] > 1 for k in range(size)}
+
         lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
-        assert (r.n_words, r.n_repeat_words, r.n_dup_lines) == (len(words), len(again), len(lines) - len(set(lines)))
+        assert (r.n_words, r.n_repeat_words, r.n_dup_lines) == (len(words), len(again(3)), len(lines) - len(set(lines)))
+        assert (r.word_chars, r.n_symbols) == (sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)))
+        longest = 0
+        while again(longest + 1):
+            longest += 1
+        assert (r.n_repeated, r.longest_repeat) == (len(again(10)), longest)
+        failed = len(words) < 50 or 100 * len(again(3)) > 50 * len(words)
+        assert r.base_failed == failed
+        assert r.kept == (not failed and len(again(10)) <= 0.4 * len(words) and longest <= 0.25 * len(words))
+        verdicts.add((r.base_failed, r.kept))
+    assert verdicts == {(True, False), (False, False), (False, True)}
 
 
 def shingles(text):
