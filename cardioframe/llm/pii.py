@@ -117,9 +117,36 @@ KINDS = [
 _SPAN = "array<struct<start: bigint, rank: int, end: bigint, kind: string, score: double>>"
 
 
-def _running_total(steps: Column) -> Column:
-    start = F.array().cast("array<bigint>")
-    return F.aggregate(steps, start, lambda done, step: F.array_append(done, step + F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0))))
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each whole number combined with all before it, for example to running sums.
+
+    Growing an array copies it, so the array is worked on in blocks of fixed size, and what
+    the blocks before add comes last: time grows in proportion to the length.
+    """
+    size = 256
+
+    def simple(some: Column) -> Column:
+        def add(done: Column, value: Column) -> Column:
+            return F.array_append(done, F.coalesce(combine(F.try_element_at(done, F.lit(-1)), value), value))
+
+        return F.aggregate(some, F.array().cast("array<bigint>"), add)
+
+    def joined(blocks: Column) -> Column:
+        def finished(totals: Column) -> Column:
+            def shifted(block: Column, k: Column) -> Column:
+                before = F.get(totals, k - 1)
+                return F.when(k == 0, block).otherwise(F.transform(block, lambda value: combine(before, value)))
+
+            return F.flatten(F.transform(blocks, shifted))
+
+        return _let(simple(F.transform(blocks, lambda block: F.element_at(block, -1))), finished)
+
+    def in_blocks(some: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(some), F.lit(size))
+        blocks = F.transform(starts, lambda start: simple(F.slice(some, start, F.lit(size))))
+        return F.when(F.size(some) <= size, simple(some)).otherwise(_let(blocks, joined))
+
+    return _let(values, in_blocks)
 
 
 def _spans_of_kind(text: Column, rank: int, kind: Kind) -> Column:
@@ -145,7 +172,7 @@ def _spans_of_kind(text: Column, rank: int, kind: Kind) -> Column:
         def counts(s: Column) -> Column:
             return s["valid"] if kind.always else s["valid"] & (s["score"] >= LEAST_SCORE)
 
-        spans = F.filter(F.transform(_running_total(steps), span), counts)
+        spans = F.filter(F.transform(_running(steps, lambda a, b: a + b), span), counts)
         return F.transform(spans, lambda s: F.struct(*[s[c].alias(c) for c in ("start", "rank", "end", "kind", "score")]))
 
     both = F.struct(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(int(kind.head > 0))).alias("found"), F.split(text, kind.pattern, -1).alias("gaps"))
@@ -204,12 +231,16 @@ def masked(text: Column) -> Column:
             whole = F.array_join(F.transform(F.sequence(F.floor(start / size), F.floor((end - 1) / size)), part), "")
             return F.when(end > start, whole).otherwise("")
 
-        def join(done: Column, s: Column) -> Column:
-            last = F.try_element_at(done, F.lit(-1))
-            longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"), last["kind"].alias("kind"))
-            new = F.struct(s["start"], s["end"], s["kind"])
-            meets = F.coalesce(s["start"] <= last["end"], F.lit(False))
-            return F.when(meets, F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer))).otherwise(F.array_append(done, new))
+        def stretches_of(ends: Column) -> Column:
+            """Spans that start beyond all earlier ones begin a stretch, which ends before the next such span."""
+            firsts = F.filter(F.sequence(F.lit(0), F.size(spans) - 1), lambda i: (i == 0) | (spans[i]["start"] > F.get(ends, i - 1)))
+
+            def stretch(firsts: Column) -> Column:
+                return F.transform(firsts, lambda i, k: F.struct(
+                    spans[i]["start"].alias("start"), F.get(ends, F.coalesce(F.get(firsts, k + 1), F.size(spans)) - 1).alias("end"), spans[i]["kind"].alias("kind")
+                ))
+
+            return _let(firsts, stretch)
 
         def written(stretches: Column) -> Column:
             def stretch(s: Column, i: Column) -> Column:
@@ -219,7 +250,7 @@ def masked(text: Column) -> Column:
             rest = between(F.try_element_at(stretches, F.lit(-1))["end"], both["length"])
             return F.concat(F.array_join(F.transform(stretches, stretch), ""), rest)
 
-        stretches = F.aggregate(spans, F.array().cast("array<struct<start: bigint, end: bigint, kind: string>>"), join)
+        stretches = _let(_running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b)), stretches_of)
         return F.when(F.size(spans) == 0, F.lit(None)).otherwise(_let(stretches, written))
 
     both = F.struct(

@@ -102,6 +102,18 @@ def test_account_numbers_before_other_capitals(spark):
     assert pii.mask_personal_data(df).where("doc_id = 0").first().text == "IBAN [IBAN] BIC COBADEFFXXX"
 
 
+def test_personal_data_in_a_text_with_very_many_addresses(spark):
+    # Made-up addresses; some adjoin the next one, so that both are masked as one stretch.
+    draw = random.Random(3)
+    text = "".join(f"a{i}@b.cd" + draw.choice([" ", " É ", "+4912345678901 "]) for i in range(700))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    plain = [(m.start(), m.end(), "phone" if m[0][0] == "+" else "email") for m in re.finditer(r"\+[0-9]+|[a-z0-9]+@b\.cd", text)]
+    found = pii.find_personal_data(docs).first().spans
+    assert [(s.start, s.end, s.kind) for s in found if s.kind in ("email", "phone")] == plain
+    masked = re.sub(r"[a-z0-9]+@b\.cd(?:\+[0-9]+)?", "[EMAIL]", text)
+    assert pii.mask_personal_data(docs).first().text == masked
+
+
 def test_quality_measures_and_verdict(spark, texts):
     # Made-up texts of 120 or 200 words, in which one passage comes twice.
     names = [f"w{i}#" for i in range(200)]
