@@ -102,6 +102,13 @@ def test_account_numbers_before_other_capitals(spark):
     assert pii.mask_personal_data(df).where("doc_id = 0").first().text == "IBAN [IBAN] BIC COBADEFFXXX"
 
 
+def test_personal_data_is_counted_by_kind(spark):
+    # Made-up addresses and numbers, and a published test number; phone numbers come first, so that places and kinds differ.
+    text = "+1 415 555 0100, +1 415 555 0101, a@b.example, c@d.example, e@f.example, 10.0.0.1, 4111 1111 1111 1111"
+    row = pii.summarize_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == (3, 1, 1, 2)
+
+
 def test_personal_data_in_a_text_with_very_many_addresses(spark):
     # Made-up addresses; some adjoin the next one, so that both are masked as one stretch.
     draw = random.Random(3)
