@@ -1,12 +1,15 @@
 """Laws of the split, capping, fitting, persistence and preparation jobs."""
 
 import os
+import random
 from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cardioframe.operators import modelling as md
+from cardioframe.operators import penalty_search
 from cardioframe.operators.cleaning import cap_outliers, clean_records, fit_fences
 from cardioframe.operators.preparation import fit_preparation, prepare_inputs
 from cardioframe.plans import modelling
@@ -83,6 +86,34 @@ def test_small_grid_tuning_marks_one_best(spark, data_root):
     assert summary["min"] <= summary["q1"] <= summary["median"] <= summary["q3"] <= summary["max"] == summary["best"]
 
 
+def test_penalty_search_equals_single_fits_in_few_passes(spark, data_root, monkeypatch):
+    rows = modelling.processed(spark, os.path.join(data_root, "sf0.001")).checkpoint()
+    fits = []
+    fit = md.LogisticRegression._fit
+    monkeypatch.setattr(md.LogisticRegression, "_fit", lambda self, data: fits.append(1) or fit(self, data))
+    result = md.tune_model(rows, folds=2, reg_params=[0.01, 0.1], elastic_nets=[0.0, 1.0])
+    assert len(fits) == 1  # only the best point, on all rows
+    folds = md.with_label(rows).withColumn("fold", md.fold_of(F.col("id"), 2)).checkpoint()
+    for (reg_param, elastic_net), area in zip(result.grid, result.avg_auc, strict=True):
+        models = [md.fit_logistic(folds.where(F.col("fold") != k).drop("label"), FEATURES, reg_param, elastic_net) for k in range(2)]
+        single = [md.auc_evaluator().evaluate(m.transform(folds.where(F.col("fold") == k))) for k, m in enumerate(models)]
+        assert area == pytest.approx(sum(single) / 2, abs=1e-4)
+
+
+def test_areas_count_equal_scores_half(spark):
+    # Made-up records with few different values, so that many scores are equal; no record of fold 2 has the disease.
+    draw = random.Random(3)
+    records = [(float(draw.randrange(4)), float(draw.randrange(2)) * (k != 2), k) for k in range(3) for _ in range(200)]
+    data = spark.createDataFrame(records, "x double, label double, fold int").repartition(5)
+    weights = np.array([[[0.5, 0.3], [1.0, 0.0]]] * 3)
+    found = penalty_search.held_out_areas(data, ["x"], weights)
+    for k in range(2):
+        sick, healthy = ([x for x, label, fold in records if fold == k and label == y] for y in (1, 0))
+        won = sum((a > b) + (a == b) / 2 for a in sick for b in healthy)
+        assert found[k] == pytest.approx([won / len(sick) / len(healthy), 0.5])
+    assert list(found[2]) == [0.0, 0.0]
+
+
 def test_load_or_prepare_rebuilds_unfinished_copy(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     location = os.path.join(spark.conf.get("spark.checkpoint.dir"), "processed-test")
