@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from functools import partial
 
 import numpy as np
@@ -114,6 +115,14 @@ def test_areas_count_equal_scores_half(spark):
     assert list(found[2]) == [0.0, 0.0]
 
 
+def test_inputs_are_derived_in_methods_that_the_jvm_compiles(spark, data_root, capsys):
+    rows = modelling.processed(spark, os.path.join(data_root, "sf0.001"))
+    md.with_label(rows).select(*FEATURES, "label", md.fold_of(F.col("id"))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # HotSpot only ever interprets longer ones, which takes several times as long.
+    assert sizes and max(sizes) <= 8000
+
+
 def test_load_or_prepare_rebuilds_unfinished_copy(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     location = os.path.join(spark.conf.get("spark.checkpoint.dir"), "processed-test")
