@@ -115,6 +115,20 @@ def test_areas_count_equal_scores_half(spark):
     assert list(found[2]) == [0.0, 0.0]
 
 
+def test_areas_are_exact_over_many_ranges_and_packets(spark, monkeypatch):
+    monkeypatch.setattr(penalty_search, "RANGE_ROWS", 40)
+    monkeypatch.setattr(penalty_search, "SCORED_ROWS", 70)
+    # Made-up records: half of them share one value, the rest differ.
+    draw = random.Random(5)
+    records = [(draw.choice([0.5, draw.random()]), float(draw.randrange(2)), k) for k in range(2) for _ in range(300)]
+    data = spark.createDataFrame(records, "x double, label double, fold int").repartition(3)
+    found = penalty_search.held_out_areas(data, ["x"], np.array([[[0.0, 1.0], [2.0, -3.0]]] * 2))
+    for k in range(2):
+        sick, healthy = ([x for x, label, fold in records if fold == k and label == y] for y in (1, 0))
+        area = sum((a > b) + (a == b) / 2 for a in sick for b in healthy) / len(sick) / len(healthy)
+        assert found[k] == pytest.approx([area, 1 - area], abs=1e-12)
+
+
 def test_inputs_are_derived_in_methods_that_the_jvm_compiles(spark, data_root, capsys):
     rows = modelling.processed(spark, os.path.join(data_root, "sf0.001"))
     md.with_label(rows).select(*FEATURES, "label", md.fold_of(F.col("id"))).explain("codegen")
