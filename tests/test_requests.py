@@ -1,4 +1,5 @@
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,3 +108,14 @@ def test_request_summaries_add_up(spark, odd):
         assert r["invalid"] + r["low"] + r["medium"] + r["high"] + r["very_high"] == r["requests"]
     matrix = jobs.validation_profile_matrix(spark, odd).collect()
     assert sum(r["requests"] for r in matrix) == log.select("request_id").distinct().count()
+
+
+@pytest.mark.parametrize("job", ["read_requests", "serving_features"])
+def test_requests_are_read_in_methods_that_the_jvm_compiles(spark, data_root, capsys, job):
+    # An adaptive plan shows its generated code only after it has run.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    getattr(jobs, job)(session, f"{data_root}/sf0.001").explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # HotSpot only ever interprets longer ones, which takes several times as long.
+    assert sizes and max(sizes) <= 8000
