@@ -101,6 +101,27 @@ def test_penalty_search_equals_single_fits_in_few_passes(spark, data_root, monke
         assert area == pytest.approx(sum(single) / 2, abs=1e-4)
 
 
+def test_blocks_hold_every_record_once(spark, monkeypatch):
+    monkeypatch.setattr(penalty_search, "PACKED_ROWS", 7)
+    # Made-up records; one input of the last is missing.
+    records = [(float(i), -i / 2, i % 2, i % 3) for i in range(50)] + [(50.0, None, 1, 0)]
+    data = spark.createDataFrame(records, "a double, b double, label int, fold int").repartition(3)
+    blocks = penalty_search.packed(data, ["b", "a"]).collect()
+    found = []
+    for r in blocks:
+        labels, inputs = np.frombuffer(r["label"]), np.frombuffer(r["inputs"]).reshape(2, r["size"])
+        found += [(a, None if np.isnan(b) else b, int(y), r["fold"]) for b, a, y in zip(*inputs, labels, strict=True)]
+    assert sorted(found, key=lambda r: r[0]) == records and len(blocks) > 3
+
+
+def test_fit_by_stage_equals_the_pipeline_fit(spark, data_root):
+    rows = md.with_label(modelling.processed(spark, os.path.join(data_root, "sf0.001"))).checkpoint()
+    pipeline = md.estimator(FEATURES, 0.01, 0.5)
+    whole, staged = pipeline.fit(rows).stages[-1], md.fit_by_stage(rows, pipeline).stages[-1]
+    assert staged.coefficients.toArray() == pytest.approx(whole.coefficients.toArray(), abs=1e-9)
+    assert staged.intercept == pytest.approx(whole.intercept, abs=1e-9)
+
+
 def test_areas_count_equal_scores_half(spark):
     # Made-up records with few different values, so that many scores are equal; no record of fold 2 has the disease.
     draw = random.Random(3)
