@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +21,7 @@ from cardioframe.schema import BASIC_FEATURES, FEATURES, MEASURES, RAW_COLUMNS,
 from cardioframe.session import checkpoint_root, job_folder
 from cardioframe.sources.files import exists
 from cardioframe.sources.requests import read_requests
-from cardioframe.sources.tables import read_csv, read_screenings, table_path, write_parquet
+from cardioframe.sources.tables import read_csv, read_screenings, stored, table_path, write_parquet
 
 DEFAULT_FIXED_MODEL = 2
 
@@ -41,11 +41,10 @@ def clean_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean records written once to the checkpoint folder.
 
     Preparation fits fences, band codes and scaling in three passes that
-    depend on each other; reading a checkpoint spares each pass the scan
+    depend on each other; reading a stored copy spares each pass the scan
     and the de-duplication shuffle.
     """
-    checkpoint_root(spark)
-    return clean_records(read_screenings(spark, tables_dir)).checkpoint(eager=True)
+    return stored(clean_records(read_screenings(spark, tables_dir)), "clean")
 
 
 def processed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,6 +188,7 @@ class TrainedRun:
     tuning: md.TuningResult
     test: DataFrame
     metrics: DataFrame
+    clean_test: DataFrame | None = None
 
 
 def _split_clean(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -200,7 +200,8 @@ def trained_run(spark: SparkSession, tables_dir: str) -> TrainedRun:
     """Splits, fits preparation on training rows, tunes, refits and scores the test rows."""
     train_clean, test_clean = _split_clean(spark, tables_dir)
     prep = fit_preparation(train_clean)
-    return tested_run(prepare_inputs(train_clean, prep), prepare_inputs(test_clean, prep).checkpoint(eager=True), prep)
+    test = stored(prepare_inputs(test_clean, prep).select("id", "cardio", *FEATURES), "test")
+    return replace(tested_run(prepare_inputs(train_clean, prep), test, prep), clean_test=test_clean)
 
 
 def tested_run(train: DataFrame, test: DataFrame, prep: Preparation) -> TrainedRun:
@@ -362,7 +363,7 @@ def retrain_and_promote(spark: SparkSession, tables_dir: str, folder: str | None
 
     if md.newest_model(f"{folder}/model", spark):
         model, own_prep = md.load_model(f"{folder}/model", spark)
-        scored = md.predict(model, prepare_inputs(_split_clean(spark, tables_dir)[1], own_prep))
+        scored = md.predict(model, prepare_inputs(run.clean_test, own_prep))
     else:
         scored = scored_records(spark, tables_dir, fixed_model(spark, tables_dir, first_model)).join(run.test.select("id"), "id", "left_semi")
     present = run_metrics(scored.select("id", "cardio", "score", F.lit(1).alias("_all")).checkpoint(eager=True), ["_all"])
@@ -390,16 +391,21 @@ def swapped_inputs(test: DataFrame, model: LinearModel) -> DataFrame:
     raw = {f: F.col(f"raw.{f}").cast("double") for f in REQUEST_FIELDS if f != "age_years"} | {"age_years": F.col("raw.age") / 365}
     served = serving_inputs(raw)
     names = model.features
-    both = test.select("cardio", *[F.col(f).cast("double").alias(f) for f in names], F.struct(*[served[f].cast("double").alias(f) for f in names]).alias("served"))
-
-    def variant(name: str, swapped: list[str]) -> Column:
-        inputs = {f: F.col(f"served.{f}" if f in swapped else f) for f in names}
-        changed = F.exists(F.array(F.lit(False), *[F.abs(F.col(f"served.{f}") - F.col(f)) > 1e-9 for f in swapped]), lambda x: x)
-        return F.struct(F.lit(name).alias("swapped"), changed.alias("changed"), model.probability(inputs).alias("score"))
-
-    variants = [variant("none", []), *[variant(f, [f]) for f in names], variant("all", names)]
-    scored = both.select("cardio", F.array(*variants).alias("v")).select("cardio", F.col("v")[0]["score"].alias("usual"), F.inline("v"))
-    scored = scored.checkpoint(eager=True)
+    # Stored, so that inputs are derived once and not again for each figure.
+    both = stored(test.select("cardio", *[F.col(f).cast("double").alias(f) for f in names], *[served[f].cast("double").alias(f"served_{f}") for f in names]), "both-inputs")
+    differs = {f: F.abs(F.col(f"served_{f}") - F.col(f)) > 1e-9 for f in names}
+    logits = stored(both.select(
+        "cardio", model.logit({f: F.col(f) for f in names}).alias("none"), model.logit({f: F.col(f"served_{f}") for f in names}).alias("all"),
+        F.array(*[F.lit(weight) * (F.col(f"served_{f}") - F.col(f)) / F.lit(std) for f, weight, _, std in model.terms]).alias("moves"),
+        F.array(*differs.values()).alias("differs")), "logits")
+
+    def variant(name: str, changed: Column, logit: Column) -> Column:
+        return F.struct(F.lit(name).alias("swapped"), changed.alias("changed"), logit.alias("logit"))
+
+    variants = [variant("none", F.lit(False), F.col("none")), variant("all", F.array_contains("differs", True), F.col("all"))]
+    variants += [variant(f, F.col("differs")[i], F.col("none") + F.col("moves")[i]) for i, f in enumerate(names)]
+    scored = logits.select("cardio", "none", F.inline(F.array(*variants))).select(
+        "cardio", "swapped", "changed", ff.sigmoid(F.col("none")).alias("usual"), ff.sigmoid(F.col("logit")).alias("score"))
     flipped = (F.col("score") > 0.5) != (F.col("usual") > 0.5)
     counts = scored.groupBy("swapped").agg(F.count_if("changed").cast("long").alias("changed"), F.count_if(flipped).cast("long").alias("flipped"))
     return counts.join(run_metrics(scored, ["swapped"]), "swapped").select("swapped", "changed", "flipped", "accuracy", "roc_auc")
@@ -412,7 +418,7 @@ def serving_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     and has fixed codes and a risk score of its own.
     """
     run = trained_run(spark, tables_dir)
-    raw = clean_checkpoint(spark, tables_dir).select("id", F.struct("*").alias("raw"))
+    raw = run.clean_test.select("id", F.struct("*").alias("raw"))
     return swapped_inputs(run.test.join(raw, "id"), linear_model(run.model))
 
 

@@ -1,13 +1,16 @@
 """Swapping training inputs for those of the scorer, and reading exports by column name."""
 
 import os
+from functools import partial
 from statistics import median
 
 import pytest
 
+from cardioframe.operators import modelling as md
 from cardioframe.operators.cleaning import clean_records
 from cardioframe.operators.preparation import fit_preparation, prepare_inputs
 from cardioframe.operators.scoring import LinearModel
+from cardioframe.plans import modelling
 from cardioframe.plans.modelling import prepare_csv, prepare_screenings, swapped_inputs
 from cardioframe.schema import FEATURES
 from cardioframe.sources.tables import read_csv, read_screenings
@@ -40,6 +43,15 @@ def test_each_variant_swaps_its_own_inputs(spark, data_root):
     assert rows["risk_score"].accuracy == pytest.approx(sum(p == bool(r["cardio"]) for (p, _), r in zip(swapped, records, strict=True)) / len(records))
 
 
+def test_records_are_cleaned_once(spark, data_root, monkeypatch):
+    cleaned, clean = [], modelling.clean_checkpoint
+    monkeypatch.setattr(modelling, "clean_checkpoint", lambda *args: cleaned.append(1) or clean(*args))
+    monkeypatch.setattr(md, "tune_model", partial(md.tune_model, folds=2, reg_params=[0.01], elastic_nets=[0.0]))
+    rows = {r.swapped: r for r in modelling.serving_skew(spark, os.path.join(data_root, "sf0.001")).collect()}
+    assert len(cleaned) == 1
+    assert set(rows) == {"none", "all", *FEATURES} and rows["all"].changed > 0
+
+
 def test_export_is_read_by_column_name(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "odd")
     raw = read_screenings(spark, folder)
