@@ -3,13 +3,16 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardioframe.llm import encoding, line_dedup, near_duplicates, packing, pii, quality, repeated_passages, token_files, transducer, vector_search
+from cardioframe.llm.shingles import shingle_hashes
 from cardioframe.llm.suffix_sort import deep_shallow_order
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -250,3 +253,15 @@ def test_empty_tables(spark):
         pii.find_personal_data(none),
     ):
         assert df.count() == 0
+
+
+def test_shingles_of_many_texts_need_little_more_room_than_the_texts():
+    # Made-up texts of 8 MB in all.
+    texts = pa.array([" ".join(f"w{i * k % 9973}" for k in range(1000)) for i in range(1, 1500)])
+    tracemalloc.start()
+    hashes, offsets = shingle_hashes(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * texts.nbytes
+    for i in (0, 700, len(texts) - 1):
+        assert hashes[offsets[i] : offsets[i + 1]].tolist() == shingle_hashes(texts[i : i + 1])[0].tolist()
